@@ -46,10 +46,10 @@ def _canon(v):
 
 def _key(v):
     if v is None:
-        return (0, "")
-    if isinstance(v, float):
-        return (1, round(v, 6))
-    return (1, str(v))
+        return (0, 0.0, "")
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return (1, round(float(v), 6), "")
+    return (2, 0.0, str(v))
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
