@@ -45,17 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job run.
+    """A fresh folder for the tables of one job run.
 
-    Jobs that must write intermediate tables (so that a lost executor does not
-    force a recomputation from the raw feeds) write them here. The folder name
-    is unique per call, so a run never touches another run's files.
+    It lies under the shared checkpoint folder, or else under the session's
+    table warehouse (``spark.sql.warehouse.dir``), the two folders a cluster
+    names for data every executor can reach. The name is unique per call, so
+    a run never touches another run's files.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "No checkpoint folder is configured: set spark.checkpoint.dir or call "
-            "SparkContext.setCheckpointDir with a folder every executor can reach")
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
 
 

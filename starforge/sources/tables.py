@@ -22,7 +22,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str,
                with_row_id: bool = False) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; optionally add the row identity."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    return read_path(spark, table_path(tables_dir, name), with_row_id)
+
+
+def read_path(spark: SparkSession, path: str, with_row_id: bool = False) -> DataFrame:
+    """Read the Parquet table at ``path``; optionally add the row identity."""
+    df = spark.read.parquet(path)
     if with_row_id:
         df = df.select("*", F.col("_metadata.file_path").alias(ROW_FILE),
                        F.col("_metadata.row_index").alias(ROW_INDEX))
@@ -35,3 +40,42 @@ def with_row_id(df: DataFrame, *columns: str) -> DataFrame:
     first, second = columns
     return df.withColumn(ROW_FILE, F.col(first).cast("string")).withColumn(
         ROW_INDEX, F.col(second).cast("long"))
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table (works on any
+    Hadoop-compatible file system, not only local disk)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, created empty with ``schema`` when absent."""
+    if not table_exists(spark, path):
+        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def append(df: DataFrame, path: str) -> None:
+    """Append rows to a Parquet table (created on first use)."""
+    df.write.mode("append").parquet(path)
+
+
+def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
+    """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
+
+    Makes a write idempotent: replaying it after a crash, or rerunning it on
+    the same input, adds nothing. Returns the number of rows appended.
+    """
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        existing = spark.read.parquet(path).select(*keys)
+        df = df.join(existing, keys, "left_anti").select(*df.columns)
+    df = df.cache()
+    n = df.count()
+    if n:
+        df.write.mode("append").parquet(path)
+    df.unpersist()
+    return n
