@@ -20,8 +20,10 @@ all rows:
 
 :func:`one_to_one` assigns payments greedily in chargeback id order, so that
 no payment is reversed twice. That order is inherently sequential within a
-(token, date) group, so each group is solved by a small Python helper inside
-``applyInPandas``, with an index that answers each step in logarithmic time.
+(token, date) group, so groups are solved by a small Python helper inside
+``applyInPandas``: groups are hashed into a few buckets per shuffle partition
+(one Arrow batch per bucket, not per group), and each step of a contested
+group is answered in logarithmic time by a segment tree.
 """
 
 from __future__ import annotations
@@ -131,20 +133,30 @@ class _MaxTree:
         return i - self.n
 
 
-def _greedy_group(pdf):
-    """Greedy one-to-one assignment for one (token, date) group."""
+def _greedy_one_group(ids, curs, amts, cbs):
+    """Greedy assignment inside one (token, date) group.
+
+    ``ids``/``curs``/``amts`` describe the group's payments in id order
+    (NULL amount as +inf); ``cbs`` lists (chargebacks_id, currency, amount)
+    in id order. Returns [(chargebacks_id, payment_id or None)].
+    """
     import heapq
     import math
     import sys
 
-    import pandas as pd
+    if len(cbs) == 1:
+        cid, cur, a = cbs[0]
+        best = None
+        for pid, pcur, pa in zip(ids, curs, amts):
+            if cur is not None and pcur != cur:
+                continue
+            if a is not None and pa < a:
+                continue
+            rank = (0 if a is not None and pa == a else 1, pid)
+            if best is None or rank < best:
+                best = rank
+        return [(cid, None if best is None else best[1])]
 
-    pays = pdf[pdf["_kind"] == 0].sort_values("payment_id")
-    cbs = pdf[pdf["_kind"] == 1].sort_values("chargebacks_id")
-    ids = pays["payment_id"].tolist()
-    curs = pays["currency_code"].tolist()
-    amts = [math.inf if (a is None or a != a) else float(a) for a in pays["amount"].tolist()]
-    index_of = {pid: i for i, pid in enumerate(ids)}
     all_tree = _MaxTree(amts)
     by_currency = {}
     for cur in set(c for c in curs if c is not None):
@@ -153,31 +165,19 @@ def _greedy_group(pdf):
     equal = {}
     for i, (cur, a) in enumerate(zip(curs, amts)):
         if a != math.inf:
-            equal.setdefault((cur, a), []).append(ids[i])
-            equal.setdefault((None, a), []).append(ids[i])
-    for heap in equal.values():
-        heapq.heapify(heap)
-    taken = set()
-
-    def mark(i):
-        taken.add(ids[i])
-        all_tree.take(i)
-        cur = curs[i]
-        if cur in by_currency:
-            pos, tree = by_currency[cur]
-            tree.take(_bisect(pos, i))
-
+            if cur is not None:
+                equal.setdefault((cur, a), []).append(i)
+            equal.setdefault((None, a), []).append(i)
+    taken = [False] * len(ids)
     out = []
-    for cid, cur, a in zip(cbs["chargebacks_id"].tolist(), cbs["currency_code"].tolist(),
-                           cbs["amount"].tolist()):
-        a = None if (a is None or a != a) else float(a)
+    for cid, cur, a in cbs:
         pick = None
         if a is not None:
             heap = equal.get((cur, a))
-            while heap and heap[0] in taken:
+            while heap and taken[heap[0]]:
                 heapq.heappop(heap)
             if heap:
-                pick = index_of[heap[0]]
+                pick = heap[0]
         if pick is None:
             threshold = -sys.float_info.max if a is None else a
             if cur is None:
@@ -187,10 +187,50 @@ def _greedy_group(pdf):
                 j = tree.leftmost_at_least(threshold)
                 pick = None if j is None else pos[j]
         if pick is not None:
-            mark(pick)
-            out.append((cid, ids[pick]))
-        else:
-            out.append((cid, None))
+            taken[pick] = True
+            all_tree.take(pick)
+            if curs[pick] in by_currency:
+                pos, tree = by_currency[curs[pick]]
+                tree.take(_bisect(pos, pick))
+        out.append((cid, None if pick is None else ids[pick]))
+    return out
+
+
+def _greedy_bucket(pdf):
+    """Greedy assignment for every (token, date) group of one hash bucket.
+
+    Payment indexes in a group are in id order, so the heaps of equal-amount
+    payments hold indexes and pop the smallest id first.
+    """
+    import math
+
+    import pandas as pd
+
+    pdf = pdf.sort_values(["token_customer", "payment_date", "_kind", "payment_id", "chargebacks_id"])
+    tok = pdf["token_customer"].tolist()
+    day = pdf["payment_date"].tolist()
+    kind = pdf["_kind"].tolist()
+    pid = pdf["payment_id"].tolist()
+    cid = pdf["chargebacks_id"].tolist()
+    cur = [None if (c is None or c != c) else c for c in pdf["currency_code"].tolist()]
+    amt = [None if (a is None or a != a) else float(a) for a in pdf["amount"].tolist()]
+    out = []
+    i, n = 0, len(tok)
+    while i < n:
+        j = i
+        while j < n and tok[j] == tok[i] and day[j] == day[i]:
+            j += 1
+        ids, curs, amts, cbs = [], [], [], []
+        for r in range(i, j):
+            if kind[r] == 0:
+                ids.append(int(pid[r]))
+                curs.append(cur[r])
+                amts.append(math.inf if amt[r] is None else amt[r])
+            else:
+                cbs.append((int(cid[r]), cur[r], amt[r]))
+        if cbs:
+            out.extend(_greedy_one_group(ids, curs, amts, cbs))
+        i = j
     return pd.DataFrame(out, columns=["chargebacks_id", "payment_id"]).astype(
         {"chargebacks_id": "int64", "payment_id": "Int64"})
 
@@ -215,6 +255,8 @@ def one_to_one(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
                                   F.lit(1).alias("_kind"))))
     schema = T.StructType([T.StructField("chargebacks_id", T.LongType()),
                            T.StructField("payment_id", T.LongType())])
-    assigned = rows.groupBy(*GROUP).applyInPandas(_greedy_group, schema)
+    buckets = rows.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    bucket = F.pmod(F.xxhash64(*GROUP), F.lit(int(buckets) * 4))
+    assigned = rows.groupBy(bucket.alias("_bucket")).applyInPandas(_greedy_bucket, schema)
     return (chargebacks.select("chargebacks_id").join(assigned, "chargebacks_id", "left")
             .select("chargebacks_id", F.col("payment_id").cast("long")))
