@@ -16,3 +16,22 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped-map and stateful helpers run in executor Python processes, which
+    need not have the package installed; pickling the package's functions by
+    value carries their code with each task instead.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
