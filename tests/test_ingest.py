@@ -94,3 +94,19 @@ def test_selection_reasons(spark):
 def test_audit_adds_up(spark, sf001):
     for r in ingest.load_audit(spark, sf001).collect():
         assert r.lines == r.blank + r.malformed + r.staged
+
+
+def test_drop_folder_batch_read(spark, scratch):
+    from starforge.sources.files import read_feed_folder
+
+    # Made-up drop folder with a feed file, an upper-case name and a subfolder.
+    for rel, text in (("payments/a.csv", "1;BRL;ADYEN;CASH;20220101;t;Y;N;1\nbad\n"),
+                      ("payments/B.CSV", "2;BRL;ADYEN;CASH;20220101;t;Y;N;1\n"),
+                      ("payments/sub/c.csv", "3;BRL;ADYEN;CASH;20220101;t;Y;N;1\n")):
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as f:
+            f.write(text)
+    got = sorted((r.file_path, r.line_no, r.outcome, r.payment_id)
+                 for r in read_feed_folder(spark, scratch, PAYMENTS).collect())
+    assert got == [("payments/a.csv", 1, "staged", 1), ("payments/a.csv", 2, "malformed", None)]
