@@ -25,9 +25,14 @@ def number_rows(df: DataFrame, order_col: str, key_col: str, start: int = 0,
 
     ``order_col`` must be unique in ``df``. ``bucket`` is a column expression
     non-decreasing in ``order_col`` with few distinct values (a year, a first
-    character, a quantile range); without one all rows share a bucket.
+    character, a quantile range); without one the rows are numbered in one
+    task, which callers only do for inputs they have counted and found small.
     """
-    b = df.withColumn(BUCKET, bucket if bucket is not None else F.lit(0))
+    if bucket is None:
+        # One bucket: a plain numbering, for inputs known to be small.
+        return df.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(order_col)))
+                             .cast("long"))
+    b = df.withColumn(BUCKET, bucket)
     counts = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -75,6 +80,7 @@ def number_rows_by_quantiles(df: DataFrame, order_col: str, key_col: str, start:
 
 
 def max_key(df: DataFrame, key_col: str) -> int:
-    """The largest existing key, 0 for an empty table (one number to the driver)."""
+    """The largest existing key, 0 for an empty table (one number reaches the
+    Spark driver)."""
     value = df.agg(F.max(key_col)).first()[0]
     return int(value) if value is not None else 0

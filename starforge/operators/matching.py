@@ -75,12 +75,12 @@ def best_candidates(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
         cc = c.where(F.col("currency_code").isNotNull() if with_currency else F.col("currency_code").isNull())
         known = p.where(F.col("amount").isNotNull())
         full = _min_id(known, keys + ["amount"], "_full")
-        no_amount = _min_id(p.where(F.col("amount").isNull()), keys, "_no_amount")
-        any_payment = _min_id(p, keys, "_any")
+        per_group = p.groupBy(*keys).agg(
+            F.min(F.when(F.col("amount").isNull(), F.col("payment_id"))).alias("_no_amount"),
+            F.min("payment_id").alias("_any"))
         ge = _sweep(p, cc, keys)
         m = (cc.join(full, keys + ["amount"], "left")
-             .join(no_amount, keys, "left")
-             .join(any_payment, keys, "left")
+             .join(per_group, keys, "left")
              .join(ge, "chargebacks_id", "left"))
         partial = F.when(F.col("amount").isNull(), F.col("_any")).otherwise(F.least("_ge", "_no_amount"))
         chosen = F.coalesce("_full", partial)

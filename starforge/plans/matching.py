@@ -8,21 +8,31 @@ from pyspark.sql import functions as F
 from starforge.operators import matching
 from starforge.plans import star
 from starforge.plans.warehouse_sql import WAREHOUSE_ROWS_SQL
+from starforge.session import materialize
+
+MATCH_COLUMNS = ["token_customer", "payment_date", "currency_code", "amount"]
+
+
+def matching_inputs(w: star.Warehouse, payment_columns=(), chargeback_columns=()):
+    """Accepted payments and chargebacks, validated once and materialized,
+    since matching reads each several times."""
+    pay = materialize(star.accepted_payments(w).select("payment_id", *MATCH_COLUMNS, *payment_columns))
+    cb = materialize(star.accepted_chargebacks(w).select("chargebacks_id", *MATCH_COLUMNS,
+                                                         *chargeback_columns))
+    return pay, cb
 
 
 def chargeback_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted chargeback with the accepted staged payment it most
     likely reverses, and whether the amounts match fully or partially."""
-    w = star.read_warehouse(spark, tables_dir)
-    return matching.chargeback_match(star.accepted_payments(w), star.accepted_chargebacks(w))
+    pay, cb = matching_inputs(star.read_warehouse(spark, tables_dir))
+    return matching.chargeback_match(pay, cb)
 
 
 def chargeback_rate_by_gateway(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chargeback and fraud rates per staged gateway, attributing chargebacks
     through their matched payments."""
-    w = star.read_warehouse(spark, tables_dir)
-    pay = star.accepted_payments(w)
-    cb = star.accepted_chargebacks(w)
+    pay, cb = matching_inputs(star.read_warehouse(spark, tables_dir), ["gateway_code"], ["is_fraud"])
     matched = (matching.chargeback_match(pay, cb).where(F.col("payment_id").isNotNull())
                .join(cb.select("chargebacks_id", "is_fraud"), "chargebacks_id")
                .join(pay.select("payment_id", "gateway_code"), "payment_id")
@@ -40,8 +50,8 @@ def chargeback_rate_by_gateway(spark: SparkSession, tables_dir: str) -> DataFram
 def one_to_one_chargeback_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chargebacks matched to payments in chargeback id order so that no
     payment is reversed twice."""
-    w = star.read_warehouse(spark, tables_dir)
-    return matching.one_to_one(star.accepted_payments(w), star.accepted_chargebacks(w))
+    pay, cb = matching_inputs(star.read_warehouse(spark, tables_dir))
+    return matching.one_to_one(pay, cb)
 
 
 _MATCHED_CTES = """,

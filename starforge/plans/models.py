@@ -126,11 +126,11 @@ def payment_volume_forecast(spark: SparkSession, tables_dir: str, horizon_days:
     p = star.dated_payments(star.read_warehouse(spark, tables_dir))
     daily = (p.where(F.col("fecha") > F.lit("1900-01-01").cast("date"))
              .groupBy("currency_code", "fecha").agg(F.count(F.lit(1)).alias("n")))
-    last_day = daily.agg(F.max("fecha").alias("last_day"))
+    last_day = daily.select(F.max("fecha")).scalar()
     window_days = weeks * 7
-    calendar = (daily.select("currency_code").distinct().crossJoin(F.broadcast(last_day))
-                .select("currency_code", "last_day",
-                        F.explode(F.sequence(F.date_sub("last_day", window_days - 1), F.col("last_day")))
+    calendar = (daily.select("currency_code").distinct()
+                .select("currency_code", last_day.alias("last_day"),
+                        F.explode(F.sequence(F.date_sub(last_day, window_days - 1), last_day))
                         .alias("fecha")))
     same = calendar["currency_code"].eqNullSafe(daily["currency_code"]) & (calendar["fecha"] == daily["fecha"])
     dense = (calendar.join(daily, same, "left")
