@@ -51,6 +51,26 @@ def orphan_key_check(spark: SparkSession, tables_dir: str, existing_prefix: str
     })
 
 
+def chargeback_orphan_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-NULL keys of the loaded chargebacks fact missing from their
+    dimension: its three time keys against the extended time dimension, its
+    currency key against the currency dimension. No rows means the load kept
+    the chargebacks fact consistent."""
+    from starforge.session import materialize
+
+    w = star.read_warehouse(spark, tables_dir)
+    dim_time = materialize(star.time_dimension(w))
+    fact = star.new_chargebacks_fact_rows(w, {"tiempo_dim": dim_time})
+    if w.fact_chargebacks is not None:
+        fact = w.fact_chargebacks.select(*fact.columns).unionByName(fact)
+    return quality.orphan_keys(fact, {
+        "payment_date": (dim_time, "id_tiempo"),
+        "notification_date": (dim_time, "id_tiempo"),
+        "debit_date": (dim_time, "id_tiempo"),
+        "currency_code": (w.divisa_dim, "id_currency"),
+    })
+
+
 def invalid_dates_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged date values that name no calendar day, with row counts."""
     pay, cb = _staged(spark, tables_dir)
@@ -189,6 +209,19 @@ WITH k AS (
 SELECT column_name, key_value, count(*) AS rows FROM k GROUP BY 1, 2
 """
 
+CHARGEBACK_ORPHAN_KEY_CHECK_SQL = WAREHOUSE_ROWS_SQL + """,
+k AS (
+  SELECT 'payment_date' AS column_name, payment_date AS key_value FROM fact_chargebacks
+  WHERE payment_date IS NOT NULL AND payment_date NOT IN (SELECT id_tiempo FROM dim_time)
+  UNION ALL SELECT 'notification_date', notification_date FROM fact_chargebacks
+  WHERE notification_date IS NOT NULL AND notification_date NOT IN (SELECT id_tiempo FROM dim_time)
+  UNION ALL SELECT 'debit_date', debit_date FROM fact_chargebacks
+  WHERE debit_date IS NOT NULL AND debit_date NOT IN (SELECT id_tiempo FROM dim_time)
+  UNION ALL SELECT 'currency_code', currency_code FROM fact_chargebacks
+  WHERE currency_code IS NOT NULL AND currency_code NOT IN (SELECT id_currency FROM prior_divisa_dim))
+SELECT column_name, key_value, count(*) AS rows FROM k GROUP BY 1, 2
+"""
+
 INVALID_DATES_REPORT_SQL = f"""
 SELECT table_name, column_name, value, count(*) AS rows FROM ({_ALL_DATES_SQL}) v
 WHERE {day_sql("value")} IS NULL AND NOT (column_name = 'debit_date' AND value = 0)

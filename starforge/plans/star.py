@@ -117,8 +117,47 @@ def staged_days(w: Warehouse) -> DataFrame:
     return values.select(compact_date("v").alias("fecha")).where(F.col("fecha").isNotNull())
 
 
-def time_dimension(w: Warehouse) -> DataFrame:
-    return dimensions.extend_time_dimension(w.tiempo_dim, staged_days(w))
+# Declared length of each code dimension's value.
+CODE_LENGTHS = {"divisa_dim": 3, "gateway_dim": 20, "metodopago_dim": 20}
+
+
+def dimension_candidates(w: Warehouse) -> DataFrame:
+    """Candidate members of all four dimensions from one scan of each feed.
+
+    Columns: dim (table name), code (code dimensions) and fecha (time
+    dimension), distinct. Loads that extend every dimension materialize this
+    small table once instead of scanning the feeds per dimension.
+    """
+    def pair(dim, code=None, raw=None):
+        return F.struct(F.lit(dim).alias("dim"),
+                        (code if code is not None else F.lit(None)).cast("string").alias("code"),
+                        (raw if raw is not None else F.lit(None)).cast("long").alias("raw"))
+
+    debit = F.when(F.col("debit_date") == 0, F.lit(19000101).cast("long")).otherwise(F.col("debit_date"))
+    pay = w.stg_payments.select(F.explode(F.array(
+        pair("divisa_dim", F.when(F.col("gateway_code").isNotNull(), F.col("currency_code"))),
+        pair("gateway_dim", F.col("gateway_code")), pair("metodopago_dim", F.col("payment_method")),
+        pair("tiempo_dim", raw=F.col("payment_date")))).alias("p"))
+    cb = w.stg_chargebacks.select(F.explode(F.array(
+        pair("divisa_dim", F.col("currency_code")), pair("tiempo_dim", raw=F.col("payment_date")),
+        pair("tiempo_dim", raw=F.col("notification_date")), pair("tiempo_dim", raw=debit))).alias("p"))
+    raw = (pay.unionByName(cb).select("p.*")
+           .where(F.col("code").isNotNull() | F.col("raw").isNotNull()).distinct())
+    length_ok = F.coalesce(*[F.when(F.col("dim") == d, trimmed_length("code") <= n)
+                             for d, n in CODE_LENGTHS.items()])
+    return (raw.select("dim", "code", compact_date("raw").alias("fecha"))
+            .where(((F.col("dim") == "tiempo_dim") & F.col("fecha").isNotNull())
+                   | ((F.col("dim") != "tiempo_dim") & F.col("code").isNotNull() & length_ok)))
+
+
+def _codes(candidates: DataFrame, dim: str, name: str) -> DataFrame:
+    return candidates.where(F.col("dim") == dim).select(F.col("code").alias(name))
+
+
+def time_dimension(w: Warehouse, candidates: DataFrame | None = None) -> DataFrame:
+    dates = staged_days(w) if candidates is None else \
+        candidates.where(F.col("dim") == "tiempo_dim").select("fecha")
+    return dimensions.extend_time_dimension(w.tiempo_dim, dates)
 
 
 def _short_codes(df: DataFrame, col: str, max_len: int) -> DataFrame:
@@ -126,22 +165,26 @@ def _short_codes(df: DataFrame, col: str, max_len: int) -> DataFrame:
     return df.select(c).where(c.isNotNull() & (trimmed_length(c) <= max_len))
 
 
-def currency_dimension(w: Warehouse) -> DataFrame:
+def currency_dimension(w: Warehouse, candidates: DataFrame | None = None) -> DataFrame:
     """Currencies of all chargebacks and of payments that have a gateway."""
-    candidates = _short_codes(w.stg_chargebacks, "currency_code", 3).unionByName(
-        _short_codes(w.stg_payments.where(F.col("gateway_code").isNotNull()), "currency_code", 3))
-    return dimensions.extend_dimension(w.divisa_dim, candidates, "id_currency", "currency_code")
+    if candidates is None:
+        candidates_ = _short_codes(w.stg_chargebacks, "currency_code", 3).unionByName(
+            _short_codes(w.stg_payments.where(F.col("gateway_code").isNotNull()), "currency_code", 3))
+    else:
+        candidates_ = _codes(candidates, "divisa_dim", "currency_code")
+    return dimensions.extend_dimension(w.divisa_dim, candidates_, "id_currency", "currency_code")
 
 
-def gateway_dimension(w: Warehouse) -> DataFrame:
-    return dimensions.extend_dimension(w.gateway_dim, _short_codes(w.stg_payments, "gateway_code", 20),
-                                       "id_gateway", "gateway_code")
+def gateway_dimension(w: Warehouse, candidates: DataFrame | None = None) -> DataFrame:
+    codes = _short_codes(w.stg_payments, "gateway_code", 20) if candidates is None else \
+        _codes(candidates, "gateway_dim", "gateway_code")
+    return dimensions.extend_dimension(w.gateway_dim, codes, "id_gateway", "gateway_code")
 
 
-def method_dimension(w: Warehouse) -> DataFrame:
-    return dimensions.extend_dimension(w.metodopago_dim,
-                                       _short_codes(w.stg_payments, "payment_method", 20),
-                                       "id_paymentmethod", "payment_method")
+def method_dimension(w: Warehouse, candidates: DataFrame | None = None) -> DataFrame:
+    codes = _short_codes(w.stg_payments, "payment_method", 20) if candidates is None else \
+        _codes(candidates, "metodopago_dim", "payment_method")
+    return dimensions.extend_dimension(w.metodopago_dim, codes, "id_paymentmethod", "payment_method")
 
 
 # --- facts ----------------------------------------------------------------------

@@ -10,7 +10,7 @@ from tests.conftest import data_root
 
 NAMES = ["not_null_violations", "length_violations", "duplicate_key_report", "orphan_key_check",
          "invalid_dates_report", "date_values_parsed", "unmapped_codes_report",
-         "late_arrival_report", "redelivery_report", "reject_summary"]
+         "late_arrival_report", "redelivery_report", "reject_summary", "chargeback_orphan_key_check"]
 
 
 @pytest.mark.parametrize("name", NAMES)
