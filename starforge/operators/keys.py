@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 
 
-def number_rows(df: DataFrame, order_col: str, key_col: str, start: int = 0,
+def number_rows(df: DataFrame, order_col: str, key_col: str, start: int | Column = 0,
                 bucket: Column | None = None) -> DataFrame:
     """Add ``key_col`` = start + rank of the row by ``order_col`` ascending.
 
@@ -30,7 +30,7 @@ def number_rows(df: DataFrame, order_col: str, key_col: str, start: int = 0,
     """
     if bucket is None:
         # One bucket: a plain numbering, for inputs known to be small.
-        return df.withColumn(key_col, (F.lit(start) + F.row_number().over(Window.orderBy(order_col)))
+        return df.withColumn(key_col, (_as_column(start) + F.row_number().over(Window.orderBy(order_col)))
                              .cast("long"))
     b = df.withColumn(BUCKET, bucket)
     counts = b.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_n"))
@@ -38,10 +38,15 @@ def number_rows(df: DataFrame, order_col: str, key_col: str, start: int = 0,
     offsets = counts.select(BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     within = Window.partitionBy(BUCKET).orderBy(order_col)
     return (b.join(F.broadcast(offsets), BUCKET)
-            .withColumn(key_col, (F.lit(start) + F.col("_offset") + F.row_number().over(within)).cast("long"))
+            .withColumn(key_col, (_as_column(start) + F.col("_offset") + F.row_number().over(within))
+                        .cast("long"))
             .drop(BUCKET, "_offset"))
 
 
+def _as_column(value: int | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
 def first_character_bucket(col: str) -> Column:
     """Bucket of a text key: its first character. Binary order of the first
     character agrees with binary order of the whole text, and there are at
@@ -65,7 +70,7 @@ def quantile_bucket_splits(df: DataFrame, col: str, rows_per_bucket: int = 2_000
     return sorted(set(float(q) for q in qs))
 
 
-def number_rows_by_quantiles(df: DataFrame, order_col: str, key_col: str, start: int = 0,
+def number_rows_by_quantiles(df: DataFrame, order_col: str, key_col: str, start: int | Column = 0,
                              rows_per_bucket: int = 2_000_000) -> DataFrame:
     """:func:`number_rows` for a large numeric key, bucketed by quantiles."""
     splits = quantile_bucket_splits(df, order_col, rows_per_bucket)
@@ -79,8 +84,7 @@ def number_rows_by_quantiles(df: DataFrame, order_col: str, key_col: str, start:
     return number_rows(bucketed, order_col, key_col, start, F.col("_q")).drop("_q", "_order_double")
 
 
-def max_key(df: DataFrame, key_col: str) -> int:
-    """The largest existing key, 0 for an empty table (one number reaches the
-    Spark driver)."""
-    value = df.agg(F.max(key_col)).first()[0]
-    return int(value) if value is not None else 0
+def max_key(df: DataFrame, key_col: str) -> Column:
+    """The largest existing key, 0 for an empty table, as a scalar subquery
+    evaluated inside the plan that uses it."""
+    return F.coalesce(df.select(F.max(key_col)).scalar(), F.lit(0)).cast("long")
