@@ -63,10 +63,13 @@ def fact_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense serial keys 1..n for the payments fact in source-id order.
 
     Numbered in quantile buckets of the id (see ``operators.keys``), so no
-    single task sorts the whole fact.
+    single task sorts the whole fact. The ids are materialized first: the
+    count, the quantiles and the numbering all read them.
     """
+    from starforge.session import materialize
+
     w = star.read_warehouse(spark, tables_dir)
-    ids = star.dated_payments(w).select(F.col("payment_id").alias("source_id"))
+    ids = materialize(star.dated_payments(w).select(F.col("payment_id").alias("source_id")))
     return number_rows_by_quantiles(ids, "source_id", "payment_key").select("source_id", "payment_key")
 
 

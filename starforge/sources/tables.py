@@ -63,14 +63,17 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str]) -> int:
+def append_new(df: DataFrame, path: str, keys: list[str], check_existing: bool = True) -> int:
     """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
 
     Makes a write idempotent: replaying it after a crash, or rerunning it on
-    the same input, adds nothing. Returns the number of rows appended.
+    the same input, adds nothing. Callers whose rows were already computed
+    against the current table (facts exclude loaded ids during validation)
+    pass ``check_existing=False``: a Spark write commits all its files or
+    none, so such rows cannot be present. Returns the number of rows appended.
     """
     spark = df.sparkSession
-    if table_exists(spark, path):
+    if check_existing and table_exists(spark, path):
         existing = spark.read.parquet(path).select(*keys)
         df = df.join(existing, keys, "left_anti").select(*df.columns)
     df = df.cache()
