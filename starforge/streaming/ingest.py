@@ -31,7 +31,8 @@ def file_lines(files: DataFrame, drop_root: str) -> DataFrame:
         .otherwise(F.col("value"))
     return (files.select(relative.alias("file_path"), F.col("_metadata.file_size").alias("file_size"),
                          F.col("_metadata.file_modification_time").alias("modified_at"),
-                         F.when(F.length("value") > 0, F.split(body, "\n")).otherwise(F.array()).alias("_l"))
+                         F.when(F.length("value") > 0, F.split(body, "\n"))
+                         .otherwise(F.array().cast("array<string>")).alias("_l"))
             .select("file_path", "file_size", "modified_at",
                     F.posexplode("_l").alias("_pos", "line"))
             .select("file_path", "file_size", "modified_at", (F.col("_pos") + 1).cast("int").alias("line_no"),

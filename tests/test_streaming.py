@@ -20,6 +20,7 @@ def test_drop_folder_stream_restarts_without_repeats(spark, scratch):
     _write(os.path.join(drop, "payments", "p1.csv"),
            "1;BRL;ADYEN;CASH;20220101;tok;Y;N;1.5\n2;BRL;ADYEN\n\n3;ARS;;;20220102;tok;N;Y;2\r\n")
     _write(os.path.join(drop, "payments", "notes.txt"), "not a feed file\n")
+    _write(os.path.join(drop, "payments", "empty.csv"), "")
     staging, quarantine = os.path.join(scratch, "stg"), os.path.join(scratch, "q")
     ck = os.path.join(scratch, "ck")
     ingest.stream_feed_files(spark, drop, PAYMENTS, ck, staging, quarantine).awaitTermination()
