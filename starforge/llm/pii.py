@@ -19,6 +19,8 @@ empty texts stay as they are. Rows may repeat and get the same result.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ from starforge.sources.tables import read_table
 _WOMAN = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа"
 _MAN = "Mr|Herr|Monsieur|Señor|Sr|Господин|господин"
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
+    "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "secret": r"(?<![A-Za-z0-9])(?=[a-f]*\d)[0-9a-f]{32,}(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?=[a-f]{0,26}\d)[0-9a-f]{32,}(?![A-Za-z0-9])",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
@@ -39,6 +41,10 @@ PATTERNS = {
 }
 ANY = "|".join(PATTERNS.values())
 
+# All patterns but those of addresses and names start with, or soon have, a digit
+# and five more such characters: much cheaper to look for.
+_SIGN = r"\d[\dA-Za-z. (-]{5}"
+
 # Given names and the syllables of family names, per script.
 _NAMES = {
     "latin": {"woman": "Anna Clara Eva Ida Julia Laura Maria Nora", "man": "Adam David Emil Hugo Jonas Leo Martin Paul",
@@ -126,12 +132,19 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
                 F.col("kind"), F.col("value"), key, attempt)).otherwise(F.col("surrogate")).alias("surrogate")))
 
 
+def has_personal_data(text: Column) -> Column:
+    """True for texts with any value to replace; NULL counts as none."""
+    titled = reduce(lambda a, b: a | b, [text.contains(title + sign) for title in f"{_WOMAN}|{_MAN}".split("|")
+                                         for sign in (" ", ". ")])
+    return F.coalesce((text.contains("@") | text.rlike(_SIGN) | titled) & text.rlike(ANY), F.lit(False))
+
+
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in the text, and ``n_replaced``, how many values
     were replaced. Keep ``key`` secret: who has it can test guesses."""
     names = [c for c in docs.columns if c not in ("n_replaced",)]
     found = F.regexp_extract_all(text_col, F.lit(f"({ANY})"), F.lit(1))
-    hit = F.coalesce(F.col(text_col).rlike(ANY), F.lit(False))
+    hit = has_personal_data(F.col(text_col))
     clean = docs.where(~hit).select(*names, F.lit(0).alias("n_replaced"))
     personal = docs.where(hit).select(*names, F.xxhash64(text_col).alias("_text"), found.alias("_values"))
 
