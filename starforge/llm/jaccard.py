@@ -12,14 +12,14 @@ without comparing all pairs:
   n-gram is comes from a table of counters of fixed size, filled from all
   documents; shared counters blur the order a little, which any order allows.
 * **Length, positional and suffix filters** drop candidates whose sizes differ
-  too much, whose shared n-gram comes too late in the order, or whose n-grams
-  fall too differently into a few ranges.
+  too much, whose shared n-grams come too late in the order or are too few for the
+  prefixes, or whose n-grams fall too differently into a few ranges.
 * **Verification** intersects the whole sets, once per pair.
 
 A group of near copies has about as many links as pairs, and naming them all is
 pointless when the question is which documents belong together. So candidates
-are first taken between each document and one document per shared n-gram, which
-is linear in the input, and what links is contracted. Then every n-gram whose
+are first taken between each document and the few documents that head most of its
+shared n-grams, which is linear in the input, and what links is contracted. Then every n-gram whose
 documents still lie in several groups is joined in full between these groups.
 No link is lost: a pair that is not compared is connected already.
 
@@ -30,12 +30,13 @@ its only n-gram. Rows may repeat, in ids as in texts: links follow the texts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.components import connected_components
@@ -48,6 +49,7 @@ from starforge.sources.tables import read_table
 COUNTER_BITS = 22
 _COUNTER_PARTS = 32
 _RANGES = 16
+_HEADS = 3
 
 
 class GramSets(NamedTuple):
@@ -98,13 +100,14 @@ def gram_commonness(docs: DataFrame, n: int, bits: int = COUNTER_BITS) -> np.nda
                 np.add.at(counters, (sets.values >> np.uint64(64 - bits)).astype(np.int64), np.uint32(1))
         for i in range(_COUNTER_PARTS):
             yield pa.RecordBatch.from_arrays([pa.array([i], pa.int32()), pa.array(
-                [counters[i * part:(i + 1) * part].tobytes()], pa.binary())], names=["part", "counters"])
+                [zlib.compress(counters[i * part:(i + 1) * part].tobytes(), 1)], pa.binary())], names=["part", "counters"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int, np.ndarray] = {}
         for batch in batches:
             for i, own in zip(batch.column("part").to_pylist(), batch.column("counters").to_pylist()):
-                totals[i] = totals.get(i, 0) + np.frombuffer(own, dtype=np.uint32).astype(np.uint64)
+                totals[i] = totals.get(i, 0) + np.frombuffer(zlib.decompress(own), dtype=np.uint32).astype(
+                    np.uint64)
         if totals:
             scaled = [np.round(4 * np.log2(1.0 + t)).astype(np.uint8).tobytes() for t in totals.values()]
             yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(scaled, pa.binary())],
@@ -159,9 +162,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # One row stands for all documents with its set (several, if it repeats in full).
     heads = indexed.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
     alone = indexed.join(heads, ["key", "id"], "left_semi")
-    grams = alone.select("key", "size", F.posexplode("prefix").alias("at", "gram"))
-    repeated = grams.groupBy("gram").agg(F.min("key").alias("head"), F.max("key").alias("tail")).where("head < tail")
-    shared = materialize(grams.join(repeated.select("gram", "head"), "gram").distinct())
+    repeated = materialize(indexed.select("key", F.explode("prefix").alias("gram")).groupBy("gram")
+                           .agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("gram"))
+    seen = spark.sparkContext.broadcast(key_bitmap(repeated, "gram"))
+
+    def shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Places of the prefix n-grams that are perhaps repeated; few are."""
+        for batch in batches:
+            prefix = batch.column("prefix")
+            bounds, grams = prefix.offsets.to_numpy(), prefix.flatten().to_numpy()
+            hit = np.flatnonzero(perhaps_in(seen.value, grams))
+            bounds = bounds - bounds[0]
+            row = np.searchsorted(bounds, hit, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(pa.array(row)), batch.column("size").take(pa.array(row)),
+                 pa.array((hit - bounds[row]).astype(np.int32)), pa.array(grams[hit])],
+                names=["key", "size", "at", "gram"])
+
+    grams = alone.select("key", "size", "prefix").mapInArrow(shared_grams, "key long, size int, at int, gram long")
+    shared = materialize(grams.join(repeated, "gram").distinct())
 
     sizes = alone.select("key", "size", "ranges").dropDuplicates(["key"])
 
@@ -194,8 +213,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             pairs.join(full.toDF("a", "grams_a"), "a").join(full.toDF("b", "grams_b"), "b")
             .where(100 * common >= percent * (F.size("grams_a") + F.size("grams_b") - common)).select("a", "b"))
 
-    # Each set with the head of each n-gram it shares.
-    first = shared.where("key != head").select(F.col("head").alias("a"), F.col("key").alias("b")).distinct()
+    # An n-gram is headed by the set with most repeated n-grams: an edited copy has
+    # some of its own, the original has none. Each set is held against the heads
+    # it shares most n-grams with; what this leaves apart is compared in full below.
+    central = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    headed = shared.select("gram", "key").join(central, "key")
+    head = headed.groupBy("gram").agg(F.max_by("key", F.struct("n", "key")).alias("head"))
+    heads_of = (headed.join(head, "gram").where("key != head").groupBy("key", "head")
+                .agg(F.count(F.lit(1)).alias("n")))
+    nearest = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n"), "head"))
+    first = materialize(heads_of.withColumn("rank", nearest).where(F.col("rank") <= _HEADS)
+                        .select(F.least("head", "key").alias("a"), F.greatest("head", "key").alias("b")).distinct())
     links = verified(first)
     groups = connected_components(links)
 
@@ -213,8 +241,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rest = (x.join(y, F.expr("x.gram = y.gram and x.component != y.component and "
                              "(y.component = y.main or x.key < y.key)"))
             .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-            .where(1 + F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at")) > enough)
-            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
+            .groupBy(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
+            .agg(F.count(F.lit(1)).alias("common"), F.max(enough).alias("enough"),
+                 F.max(F.greatest("x.size", "y.size")).alias("size"),
+                 F.max(F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))).alias("left"))
+            # From their first common n-gram on, both sets must still have enough.
+            .where("left >= enough")
+            # Of the n-grams behind its prefix, a set can share no more than it has.
+            .where(F.col("common") + F.ceil(F.col("size") * percent / 100) - 1 >= F.col("enough")).select("a", "b")
             .join(first, ["a", "b"], "left_anti"))
     links = links.unionByName(verified(rest))
     groups = connected_components(links)
