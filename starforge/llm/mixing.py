@@ -17,8 +17,8 @@ size comes closest.
 
 Sources take weights from a repeating list, in code point order, NULL last. No
 target exceeds ``max_repeats`` times its source's size; what is beyond goes to the
-other sources by weight. Documents without words are taken 0 times. Rows may
-repeat; equal rows may get different numbers of copies, the same set on each run.
+other sources by weight. Documents without words are taken 0 times. Rows that agree
+in id and source are taken together, equally often.
 """
 
 from __future__ import annotations
@@ -81,52 +81,48 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", siz
     ``size`` is an expression over ``docs``, by default the words of ``text``."""
     if size is None:
         size = F.regexp_count("text", F.lit(WORD_PATTERN))
-    added = ["size", "source_size", "target", "copies"]
-    rest = [c for c in docs.columns if c not in added]
-    return _mixed(docs.select(*rest, F.coalesce(size, F.lit(0)).cast("long").alias("size")),
-                  id_col, source_col, weights, max_repeats)
+    rest = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    sized = docs.select(*rest, F.coalesce(size, F.lit(0)).cast("long").alias("size"),
+                        F.xxhash64(id_col, source_col).alias("_unit"))
+    # Rates and copies need no texts, so these stay out of all but the last join.
+    units = materialize(sized.groupBy("_unit").agg(F.first(source_col).alias("source"), F.sum("size").alias("size")))
+    return sized.join(_copies(units, weights, max_repeats), "_unit").drop("_unit")
 
 
-def _mixed(docs: DataFrame, id_col: str, source_col: str, weights: tuple[float, ...], max_repeats: int) -> DataFrame:
-    slim = docs.select(F.col(source_col).alias("source"), "size")
-    cells = materialize(slim.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
+def _copies(units: DataFrame, weights: tuple[float, ...], max_repeats: int) -> DataFrame:
+    """(_unit, source_size, target, copies) for ``units`` (_unit, source, size)."""
+    cells = materialize(units.groupBy("source", "size").agg(F.count(F.lit(1)).alias("n")))
     sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("total"), F.sum("n").alias("n"))
     targets = materialize(source_targets(sources.select("source", "total"), list(weights), max_repeats))
     rates = balanced_rates(cells, targets)
     plan = materialize(
         targets.alias("t").join(rates.alias("r"), F.expr("t.source <=> r.source"), "left")
         .join(sources.alias("s"), F.expr("t.source <=> s.source"))
-        .select(F.col("t.source").alias("_source"), "t.target", F.col("t.total").alias("source_size"),
-                F.least(F.coalesce("r.rate", F.lit(0.0)), F.lit(float(max_repeats))).alias("_rate"),
-                F.ceil(F.col("s.n") / _BUCKET_ROWS).alias("_buckets")))
-
-    planned = docs.join(plan, docs[source_col].eqNullSafe(plan["_source"]))
-    spread = F.xxhash64(id_col, source_col, "size")
-    planned = planned.withColumn("_bucket", F.pmod(spread, F.col("_buckets")))
-    within = Window.partitionBy("_source", "_bucket").orderBy(F.desc("size"), spread, id_col)
+        .select(F.xxhash64("t.source").alias("place"), "t.target", F.col("t.total").alias("source_size"),
+                F.least(F.coalesce("r.rate", F.lit(0.0)), F.lit(float(max_repeats))).alias("rate"),
+                F.ceil(F.col("s.n") / _BUCKET_ROWS).alias("buckets")))
+
+    planned = (units.select("_unit", "size", F.xxhash64("source").alias("place")).join(plan, "place")
+               .withColumn("bucket", F.pmod("_unit", "buckets")))
+    position = F.row_number().over(Window.partitionBy("place", "bucket").orderBy(F.desc("size"), "_unit"))
     # Half a copy ahead, so that the totals are rounded, not cut. A tiny amount
     # keeps sums of thirds and the like from missing a whole number.
-    passed = F.floor(F.row_number().over(within) * F.col("_rate") + 0.5 + 1e-9)
-    before = F.floor((F.row_number().over(within) - 1) * F.col("_rate") + 0.5 + 1e-9)
+    passed = F.floor(position * F.col("rate") + 0.5 + 1e-9)
+    before = F.floor((position - 1) * F.col("rate") + 0.5 + 1e-9)
     dealt = materialize(planned.withColumn("copies", F.when(F.col("size") > 0, F.least(
-        passed - before, F.lit(max_repeats))).otherwise(0).cast("int")).drop("_rate", "_buckets", "_bucket"))
+        passed - before, F.lit(max_repeats))).otherwise(0).cast("int")).drop("rate", "buckets", "bucket"))
 
     # The one document per source whose size is nearest to what is missing.
-    gap = dealt.groupBy("_source", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).select(
-        F.col("_source").alias("_of"), (F.col("target") - F.col("taken")).alias("_gap"))
-    fits = dealt.join(gap, F.col("_source").eqNullSafe(F.col("_of"))).where(
-        (F.col("size") > 0) & F.when(F.col("_gap") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
-        & (F.abs(F.abs("_gap") - F.col("size")) < F.abs("_gap")))
-    mended = fits.groupBy("_of").agg(F.min(F.struct(
-        F.abs(F.abs("_gap") - F.col("size")).alias("off"), F.col(id_col).alias("id"), F.col("size").alias("size"),
-        F.signum("_gap").cast("int").alias("change"))).alias("_mend")).withColumnRenamed("_of", "_for")
-    # Equal rows share an id; only where it is unique is one row meant.
-    single = dealt.groupBy("_source", id_col, "size").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
-    mended = mended.join(single, F.col("_for").eqNullSafe(F.col("_source")) & (F.col("_mend.id") == F.col(id_col))
-                         & (F.col("_mend.size") == single["size"]), "left_semi")
-    out = dealt.join(mended, F.col("_source").eqNullSafe(F.col("_for")), "left")
-    change = F.when((F.col("_mend.id") == F.col(id_col)) & (F.col("_mend.size") == F.col("size")), F.col("_mend.change"))
-    return out.withColumn("copies", F.col("copies") + F.coalesce(change, F.lit(0))).drop("_source", "_for", "_mend")
+    gap = dealt.groupBy("place", "target").agg(F.sum(F.col("size") * F.col("copies")).alias("taken")).select(
+        "place", (F.col("target") - F.col("taken")).alias("gap"))
+    off = F.abs(F.abs("gap") - F.col("size"))
+    fits = dealt.join(gap, "place").where(
+        (F.col("size") > 0) & F.when(F.col("gap") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
+        & (off < F.abs("gap")))
+    mended = fits.groupBy("place").agg(F.min(F.struct(off.alias("off"), "_unit", F.signum("gap").cast("int")
+                                                      .alias("change"))).alias("mend")).select("mend.*").drop("off")
+    return dealt.join(mended, "_unit", "left").select(
+        "_unit", "source_size", "target", (F.col("copies") + F.coalesce("change", F.lit(0))).alias("copies"))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

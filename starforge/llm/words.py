@@ -17,7 +17,9 @@ import pyarrow as pa
 
 # Texts are taken in groups of about this many bytes, which bounds the working
 # arrays; only one longer text is ever larger.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 20
+# Bytes hashed at a time; the tables of powers are as long.
+HASH_BYTES = 1 << 18
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
@@ -117,12 +119,12 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: b
     out = np.empty(len(starts), dtype=np.uint64)
     i = 0
     while i < len(starts):
-        if ends[i] - starts[i] > 2 * GROUP_BYTES:  # one huge word: no table of powers that long
+        if ends[i] - starts[i] > HASH_BYTES:  # one huge word: no table of powers that long
             word = table[data[starts[i]:ends[i]]].tobytes()
             out[i] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
             i += 1
             continue
-        j = max(i + 1, int(np.searchsorted(ends, starts[i] + 2 * GROUP_BYTES, side="right")))
+        j = max(i + 1, int(np.searchsorted(ends, starts[i] + HASH_BYTES, side="right")))
         low = starts[i]
         power, inverse = _power_tables(ends[j - 1] - low)
         sums = np.zeros(ends[j - 1] - low + 1, dtype=np.uint64)
