@@ -44,6 +44,7 @@ from starforge.llm.sketch import key_bitmap, perhaps_in
 from starforge.llm.tables import WORD_PATTERN, list_array, row_key, small_batches
 from starforge.llm.words import (TextGroup, Words, find_words, ngram_hashes, run_hashes, run_starts, signed,
                                  text_groups)
+from starforge.session import materialize
 from starforge.sources.tables import read_table
 
 _LAST = 2**63 - 1
@@ -240,7 +241,15 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"),
                         row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     windows = repeated_windows(keyed.select("id", "key", "text"), window, gram)
-    covered = windows.groupBy("key").agg(F.flatten(F.collect_list("at")).alias("at"))
+    covered = materialize(windows.groupBy("key").agg(F.flatten(F.collect_list("at")).alias("at")))
+    touched = docs.sparkSession.sparkContext.broadcast(key_bitmap(covered, "key"))
+
+    def select(wanted: bool):
+        """Rows that perhaps lose words, or those that certainly keep all."""
+        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(perhaps_in(touched.value, batch.column("key").to_numpy()) == wanted))
+        return rows
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import re
@@ -263,9 +272,13 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())], names=["doc", "n_words", "n_removed", "kept_text"])
 
-    joined = keyed.select("doc", "key", "text").join(covered, "key", "left").select("doc", "text", "at")
-    return joined.mapInArrow(remove, f"doc {id_type}, n_words long, n_removed long, kept_text string"
-                             ).withColumnRenamed("doc", id_col)
+    # Only texts that lose words are moved to where their windows are.
+    schema = f"doc {id_type}, key long, text string"
+    slim = keyed.select("doc", "key", "text")
+    losing = slim.mapInArrow(select(True), schema).join(covered, "key", "left").select("doc", "text", "at")
+    whole = slim.mapInArrow(select(False), schema).select("doc", "text", F.lit(None).cast("array<int>").alias("at"))
+    result = f"doc {id_type}, n_words long, n_removed long, kept_text string"
+    return losing.mapInArrow(remove, result).unionByName(whole.mapInArrow(remove, result)).withColumnRenamed("doc", id_col)
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
