@@ -55,16 +55,15 @@ def first_character_bucket(col: str) -> Column:
 
 
 def quantile_bucket_splits(df: DataFrame, col: str, rows_per_bucket: int = 2_000_000,
-                           max_buckets: int = 4096) -> list[float]:
+                           min_buckets: int = 8) -> list[float]:
     """Split points that cut a numeric column into about equal buckets.
 
-    Returns at most ``max_buckets - 1`` numbers, so only a bounded list reaches
-    the Spark driver. An empty list means one bucket suffices.
+    Only these few numbers reach the Spark driver. Small columns are cut too, so
+    that all sizes are numbered in one way; only a column of equal values, or none,
+    may give an empty list.
     """
     n = df.count()
-    buckets = min(max_buckets, max(1, math.ceil(n / rows_per_bucket)))
-    if buckets == 1:
-        return []
+    buckets = max(min_buckets, math.ceil(n / rows_per_bucket))
     probabilities = [i / buckets for i in range(1, buckets)]
     qs = df.approxQuantile(col, probabilities, 1.0 / (4 * buckets))
     return sorted(set(float(q) for q in qs))
@@ -73,9 +72,7 @@ def quantile_bucket_splits(df: DataFrame, col: str, rows_per_bucket: int = 2_000
 def number_rows_by_quantiles(df: DataFrame, order_col: str, key_col: str, start: int | Column = 0,
                              rows_per_bucket: int = 2_000_000) -> DataFrame:
     """:func:`number_rows` for a large numeric key, bucketed by quantiles."""
-    splits = quantile_bucket_splits(df, order_col, rows_per_bucket)
-    if not splits:
-        return number_rows(df, order_col, key_col, start)
+    splits = quantile_bucket_splits(df, order_col, rows_per_bucket) or [0.0]
     from pyspark.ml.feature import Bucketizer
 
     edges = [-math.inf] + splits + [math.inf]

@@ -248,10 +248,12 @@ def one_to_one(payments: DataFrame, chargebacks: DataFrame) -> DataFrame:
     shuffle."""
     p, c = _candidates_inputs(payments, chargebacks)
     p = p.join(c.select(*GROUP).distinct(), GROUP, "left_semi")
+    # Ids without a value are 0, not NULL: pandas would read the column as floats,
+    # which lose the last digits of large ids.
     rows = (p.select(*GROUP, "currency_code", "amount", "payment_id",
-                     F.lit(None).cast("long").alias("chargebacks_id"), F.lit(0).alias("_kind"))
+                     F.lit(0).cast("long").alias("chargebacks_id"), F.lit(0).alias("_kind"))
             .unionByName(c.select(*GROUP, "currency_code", "amount",
-                                  F.lit(None).cast("long").alias("payment_id"), "chargebacks_id",
+                                  F.lit(0).cast("long").alias("payment_id"), "chargebacks_id",
                                   F.lit(1).alias("_kind"))))
     schema = T.StructType([T.StructField("chargebacks_id", T.LongType()),
                            T.StructField("payment_id", T.LongType())])

@@ -18,7 +18,7 @@ from starforge.functions.codes import CURRENCY_CODEBOOK, GATEWAY_CODEBOOK, METHO
 from starforge.functions.dates import compact_date, compact_date_with_sentinel
 from starforge.operators import matching
 from starforge.plans import star
-from starforge.session import scratch_path
+from starforge.session import materialize, scratch_path
 
 # Chargebacks notified before this day train the model; later ones are scored.
 SCORING_FROM = 20230701
@@ -113,38 +113,37 @@ def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_volume_forecast(spark: SparkSession, tables_dir: str, horizon_days: int = 28,
-                            weeks: int = 8) -> DataFrame:
+                            season_half_life: int = 56, level_half_life: int = 14) -> DataFrame:
     """Daily payment counts per currency key for the ``horizon_days`` after
     the last payment day of the payments fact.
 
-    Seasonal-naive with trend: each future day gets the mean count of the
-    same weekday over the last ``weeks`` weeks, scaled by the ratio of the
-    last four weeks to the four before (bounded to [0.5, 2]). The band is two
-    standard deviations of that weekday's counts. Days without payments count
-    as zero, so the daily series is dense.
+    Each future day gets the mean count of its weekday, scaled by the trend, the
+    ratio of the recent level to the long-run level. All means run over the whole
+    history with weights that halve every so many days, the recent level's
+    sooner. The band is two standard deviations of that weekday's counts. Days
+    without payments count as zero, from the first day of the fact on.
     """
     p = star.dated_payments(star.read_warehouse(spark, tables_dir))
-    daily = (p.where(F.col("fecha") > F.lit("1900-01-01").cast("date"))
-             .groupBy("currency_code", "fecha").agg(F.count(F.lit(1)).alias("n")))
-    last_day = daily.select(F.max("fecha")).scalar()
-    window_days = weeks * 7
+    # A few rows per day, read once by everything below.
+    daily = materialize(p.where(F.col("fecha") > F.lit("1900-01-01").cast("date"))
+                        .groupBy("currency_code", "fecha").agg(F.count(F.lit(1)).alias("n")))
+    first_day, last_day = daily.select(F.min("fecha")).scalar(), daily.select(F.max("fecha")).scalar()
     calendar = (daily.select("currency_code").distinct()
                 .select("currency_code", last_day.alias("last_day"),
-                        F.explode(F.sequence(F.date_sub(last_day, window_days - 1), last_day))
-                        .alias("fecha")))
+                        F.explode(F.sequence(first_day, last_day)).alias("fecha")))
     same = calendar["currency_code"].eqNullSafe(daily["currency_code"]) & (calendar["fecha"] == daily["fecha"])
+    age = F.datediff("last_day", calendar["fecha"])
     dense = (calendar.join(daily, same, "left")
              .select(calendar["currency_code"], "last_day", calendar["fecha"],
                      F.coalesce("n", F.lit(0)).alias("n"),
-                     F.datediff("last_day", calendar["fecha"]).alias("age")))
+                     F.pow(F.lit(0.5), age / season_half_life).alias("slow"),
+                     F.pow(F.lit(0.5), age / level_half_life).alias("fast")))
+    mean = F.sum(F.col("n") * F.col("slow")) / F.sum("slow")
     per_weekday = (dense.groupBy("currency_code", F.dayofweek("fecha").alias("weekday"))
-                   .agg(F.avg("n").alias("mean"), F.stddev_pop("n").alias("sd")))
+                   .agg(mean.alias("mean"), F.sqrt(F.greatest(F.lit(0.0), F.sum(
+                       F.col("n") * F.col("n") * F.col("slow")) / F.sum("slow") - mean * mean)).alias("sd")))
     trend = (dense.groupBy("currency_code", "last_day")
-             .agg(F.sum(F.when(F.col("age") < 28, F.col("n"))).alias("recent"),
-                  F.sum(F.when((F.col("age") >= 28) & (F.col("age") < 56), F.col("n"))).alias("before"))
-             .select("currency_code", "last_day",
-                     F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.coalesce(
-                         F.try_divide(F.col("recent"), F.col("before")), F.lit(1.0)))).alias("trend")))
+             .agg((F.sum(F.col("n") * F.col("fast")) / F.sum("fast") / mean).alias("trend")))
     future = trend.select("currency_code", "trend",
                           F.explode(F.sequence(F.date_add("last_day", 1), F.date_add("last_day", horizon_days)))
                           .alias("fecha"))

@@ -98,7 +98,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from payment date to the UTC day its file landed, bucketed, per
     arrival month."""
     pay = read_table(spark, tables_dir, PAYMENTS.staging_table)
-    arrived = F.to_date(F.from_utc_timestamp("file_modified", "UTC"))
+    arrived = F.to_date(F.to_utc_timestamp("file_modified", F.current_timezone()))
     lateness = F.datediff(arrived, compact_date("payment_date"))
     bucket = (F.when(lateness < 0, "early").when(lateness <= 1, "0-1").when(lateness <= 7, "2-7")
               .when(lateness <= 30, "8-30").when(lateness <= 90, "31-90").otherwise("91+"))

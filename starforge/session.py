@@ -52,10 +52,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     names for data every executor can reach. The name is unique per call, so
     a run never touches another run's files.
     """
-    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+    root = scratch_root(spark.sparkContext.master, checkpoint_root(spark), spark.conf.get("spark.sql.warehouse.dir"))
     return os.path.join(root, f"{label}-{uuid.uuid4().hex}")
 
 
+def scratch_root(master: str, checkpoints: str | None, warehouse: str) -> str:
+    """The folder for intermediate tables. On a cluster, a warehouse on a local
+    disk will not do: other machines cannot read it."""
+    if checkpoints:
+        return checkpoints
+    local_folder = warehouse.startswith(("file:", "/"))
+    if local_folder and not master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return warehouse
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small intermediate result.
 

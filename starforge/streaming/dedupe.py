@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from starforge.sources.feeds import PAYMENTS
 from starforge.streaming.staged import read_staged_stream, version_key
 
-OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in PAYMENTS.columns) + ", source_file string"
+OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in PAYMENTS.columns) + ", source_file string, amount_is_nan boolean"
 _VERSION = [c for c in PAYMENTS.names if c != PAYMENTS.id_column]
 
 
@@ -39,7 +39,7 @@ def _first_arrival(key, batches, state):
     row = best[1]
     amount = row["amount"]
     row["amount"] = None if amount is None or (isinstance(amount, float) and math.isnan(amount)) else amount
-    yield pd.DataFrame([{c: row[c] for c in PAYMENTS.names + ["source_file"]}])
+    yield pd.DataFrame([{c: row[c] for c in PAYMENTS.names + ["source_file", "amount_is_nan"]}])
 
 
 def start_dedupe(spark: SparkSession, payments_dir: str, checkpoint: str, sink_path: str,
@@ -48,10 +48,14 @@ def start_dedupe(spark: SparkSession, payments_dir: str, checkpoint: str, sink_p
     ``sink_path`` by the exactly-once file sink."""
     stream = read_staged_stream(spark, payments_dir, PAYMENTS, max_files_per_trigger)
     firsts = (stream.where(F.col("payment_id").isNotNull())
+              # Ordering reads a NaN amount as missing; the flag brings it back.
+              .withColumn("amount_is_nan", F.isnan("amount"))
               .withColumn("amount", F.when(~F.isnan("amount"), F.col("amount")))
               .groupBy("payment_id")
               .applyInPandasWithState(_first_arrival, OUTPUT_SCHEMA, "seen boolean", "append",
-                                      GroupStateTimeout.NoTimeout))
+                                      GroupStateTimeout.NoTimeout)
+              .withColumn("amount", F.when(F.col("amount_is_nan"), F.lit(float("nan"))).otherwise(F.col("amount")))
+              .drop("amount_is_nan"))
     return (firsts.writeStream.format("parquet").option("path", sink_path)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start())

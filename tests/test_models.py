@@ -43,14 +43,16 @@ def test_forecast_follows_its_rule(spark, sf001):
     daily["currency_code"] = daily["currency_code"].astype("float").fillna(-1)
     last = daily["fecha"].max()
     got["currency_code"] = got["currency_code"].astype("float").fillna(-1)
+    days = pd.date_range(daily["fecha"].min(), last)
+    age = (last - days).days.to_numpy()
+    slow, fast = 0.5 ** (age / 56), 0.5 ** (age / 14)
     for cur, g in daily.groupby("currency_code"):
-        days = pd.date_range(last - pd.Timedelta(days=55), last)
-        series = g.set_index("fecha")["n"].reindex(days, fill_value=0)
-        recent, before = series.iloc[-28:].sum(), series.iloc[:28].sum()
-        trend = min(2.0, max(0.5, recent / before if before else 1.0))
+        n = g.set_index("fecha")["n"].reindex(days, fill_value=0).to_numpy()
+        trend = ((n * fast).sum() / fast.sum()) / ((n * slow).sum() / slow.sum())
         mine = got[got["currency_code"] == cur].set_index("fecha")
         assert len(mine) == 28
         for day, row in mine.iterrows():
-            same = series[series.index.dayofweek == pd.Timestamp(day).dayofweek]
-            assert abs(row["forecast_payments"] - same.mean() * trend) < 1e-9
+            same = days.dayofweek == pd.Timestamp(day).dayofweek
+            mean = (n[same] * slow[same]).sum() / slow[same].sum()
+            assert abs(row["forecast_payments"] - mean * trend) < 1e-6
             assert row["lower"] <= row["forecast_payments"] <= row["upper"]
