@@ -57,7 +57,7 @@ def line_chunks(group: TextGroup, every: int) -> tuple[np.ndarray, np.ndarray, n
     return rows, starts[begin], text_ends[stop], stop - begin + 1, number
 
 
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", every: int = 4,
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", every: int = 3,
                            min_lines: int = 2) -> DataFrame:
     """``docs`` with repeated chunks of at least ``min_lines`` lines taken out of
     the text, and the number of lines removed in ``n_removed_lines``."""
