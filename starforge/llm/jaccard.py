@@ -13,7 +13,7 @@ without comparing all pairs:
   documents; shared counters blur the order a little, which any order allows.
 * **Length, positional and suffix filters** drop candidates whose sizes differ
   too much, whose shared n-grams come too late in the order or are too few for the
-  prefixes, or whose n-grams fall too differently into a few ranges.
+  prefixes, or whose n-grams fall too differently into 256 ranges.
 * **Verification** intersects the whole sets, once per pair.
 
 A group of near copies has about as many links as pairs, and naming them all is
@@ -48,7 +48,7 @@ from starforge.sources.tables import read_table
 
 COUNTER_BITS = 22
 _COUNTER_PARTS = 32
-_RANGES = 16
+_RANGES = 256
 _HEADS = 3
 
 
@@ -126,6 +126,14 @@ def _enough(percent: int, size_a: Column, size_b: Column) -> Column:
     return F.ceil(F.lit(percent) * (size_a + size_b) / F.lit(100 + percent)).cast("int")
 
 
+def _alike(percent: int, parity_a: str, parity_b: str, size_a: str, size_b: str) -> Column:
+    """False where the parities alone show that two sets differ too much: a range
+    whose count is odd in one and even in the other holds a difference."""
+    apart = sum((F.bit_count(F.col(f"{parity_a}.p{i}").bitwiseXOR(F.col(f"{parity_b}.p{i}")))
+                 for i in range(_RANGES // 64)), F.lit(0))
+    return apart <= F.col(size_a) + F.col(size_b) - 2 * _enough(percent, F.col(size_a), F.col(size_b))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                     percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) per document: the size of its n-gram set
@@ -149,15 +157,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 rows = np.repeat(np.arange(len(sizes)), sizes)
                 ranges = np.bincount(rows * _RANGES + (sets.values & np.uint64(_RANGES - 1)).astype(np.int64),
                                      minlength=len(sizes) * _RANGES)
+                parity = np.packbits((ranges & 1).astype(np.uint8), bitorder="little").view(np.int64).reshape(
+                    len(sizes), -1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(sets.first, len(sizes)), pa.array(signed(set_keys(sets))),
                      pa.array(sizes.astype(np.int32)),
                      list_array(signed(np.concatenate(prefixes)), np.concatenate([[0], np.cumsum(lengths)])),
-                     list_array(ranges.astype(np.int32), np.arange(len(sizes) + 1) * _RANGES)],
-                    names=["id", "key", "size", "prefix", "ranges"])
+                     pa.StructArray.from_arrays([pa.array(parity[:, i].copy()) for i in range(_RANGES // 64)],
+                                                names=[f"p{i}" for i in range(_RANGES // 64)])],
+                    names=["id", "key", "size", "prefix", "parity"])
 
     indexed = materialize(docs.mapInArrow(
-        index, f"id {id_type}, key long, size int, prefix array<long>, ranges array<int>"))
+        index, f"id {id_type}, key long, size int, prefix array<long>, parity struct<p0: long, p1: long, p2: long, p3: long>"))
     members = indexed.select("id", "key", "size")
     # One row stands for all documents with its set (several, if it repeats in full).
     heads = indexed.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
@@ -182,15 +193,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grams = alone.select("key", "size", "prefix").mapInArrow(shared_grams, "key long, size int, at int, gram long")
     shared = materialize(grams.join(repeated, "gram").distinct())
 
-    sizes = alone.select("key", "size", "ranges").dropDuplicates(["key"])
+    sizes = alone.select("key", "size", "parity").dropDuplicates(["key"])
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The distinct pairs (a, b) that link."""
-        pairs = (pairs.join(sizes.toDF("a", "size_a", "ranges_a"), "a").join(sizes.toDF("b", "size_b", "ranges_b"), "b")
+        pairs = (pairs.join(sizes.toDF("a", "size_a", "parity_a"), "a").join(sizes.toDF("b", "size_b", "parity_b"), "b")
                  .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-                 .where(F.aggregate(F.zip_with("ranges_a", "ranges_b", lambda x, y: F.abs(x - y)), F.lit(0),
-                                    lambda s, x: s + x)
-                        <= F.col("size_a") + F.col("size_b") - 2 * _enough(percent, F.col("size_a"), F.col("size_b")))
+                 .where(_alike(percent, "parity_a", "parity_b", "size_a", "size_b"))
                  .select("a", "b"))
         pairs = materialize(pairs)
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
@@ -235,12 +244,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = materialize(placed.join(mixed.select("gram"), "gram"))
     main = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("gram")
             .agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-    placed = placed.join(main, "gram")
+    placed = placed.join(main, "gram").join(sizes.select("key", "parity"), "key")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     enough = _enough(percent, F.col("x.size"), F.col("y.size"))
     rest = (x.join(y, F.expr("x.gram = y.gram and x.component != y.component and "
                              "(y.component = y.main or x.key < y.key)"))
             .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+            .where(_alike(percent, "x.parity", "y.parity", "x.size", "y.size"))
             .groupBy(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
             .agg(F.count(F.lit(1)).alias("common"), F.max(enough).alias("enough"),
                  F.max(F.greatest("x.size", "y.size")).alias("size"),
