@@ -170,16 +170,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     indexed = materialize(docs.mapInArrow(
         index, f"id {id_type}, key long, size int, prefix array<long>, parity struct<p0: long, p1: long, p2: long, p3: long>"))
     members = indexed.select("id", "key", "size")
-    # One row stands for all documents with its set (several, if it repeats in full).
-    heads = indexed.where("size > 0").groupBy("key").agg(F.min("id").alias("id"))
-    alone = indexed.join(heads, ["key", "id"], "left_semi")
+    # One row stands for all documents with its set.
+    parts = [f"p{i}" for i in range(_RANGES // 64)]
+    sets_of = indexed.where("size > 0").select("key", "id", "size", "parity.*").groupBy("key")
+    heads = sets_of.agg(F.min("id").alias("id"))
+    sizes = sets_of.agg(F.max("size").alias("size"), *[F.max(p).alias(p) for p in parts]).select(
+        "key", "size", F.struct(*parts).alias("parity"))
     repeated = materialize(indexed.select("key", F.explode("prefix").alias("gram")).groupBy("gram")
                            .agg(F.min("key").alias("a"), F.max("key").alias("b")).where("a < b").select("gram"))
     seen = spark.sparkContext.broadcast(key_bitmap(repeated, "gram"))
 
     def shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Places of the prefix n-grams that are perhaps repeated; few are."""
+        """Places of the prefix n-grams that are perhaps repeated; few are.
+        Copies within a batch list theirs once."""
         for batch in batches:
+            batch = batch.take(pa.array(np.unique(batch.column("key").to_numpy(), return_index=True)[1]))
             prefix = batch.column("prefix")
             bounds, grams = prefix.offsets.to_numpy(), prefix.flatten().to_numpy()
             hit = np.flatnonzero(perhaps_in(seen.value, grams))
@@ -190,11 +195,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  pa.array((hit - bounds[row]).astype(np.int32)), pa.array(grams[hit])],
                 names=["key", "size", "at", "gram"])
 
-    grams = alone.select("key", "size", "prefix").mapInArrow(shared_grams, "key long, size int, at int, gram long")
+    grams = indexed.select("key", "size", "prefix").mapInArrow(shared_grams, "key long, size int, at int, gram long")
     shared = materialize(grams.join(repeated, "gram").distinct())
 
-    sizes = alone.select("key", "size", "parity").dropDuplicates(["key"])
-
     def verified(pairs: DataFrame) -> DataFrame:
         """The distinct pairs (a, b) that link."""
         pairs = (pairs.join(sizes.toDF("a", "size_a", "parity_a"), "a").join(sizes.toDF("b", "size_b", "parity_b"), "b")
@@ -203,20 +206,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .select("a", "b"))
         pairs = materialize(pairs)
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        wanted = alone.join(keys, "key", "left_semi").select("id", "key")
-        bitmap = spark.sparkContext.broadcast(key_bitmap(wanted.select(F.xxhash64("id").alias("id")), "id"))
+        wanted = heads.join(keys, "key", "left_semi").select(F.xxhash64("id").alias("id"))
+        bitmap = spark.sparkContext.broadcast(key_bitmap(wanted, "id"))
 
         def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 batch = batch.filter(pa.array(perhaps_in(bitmap.value, batch.column("hash").to_numpy())))
                 for sets in gram_sets(batch.column("text"), n):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(signed(set_keys(sets))), batch.column("id").slice(sets.first, len(sets.bounds) - 1),
-                         list_array(signed(sets.values), sets.bounds)], names=["key", "id", "grams"])
+                        [pa.array(signed(set_keys(sets))), list_array(signed(sets.values), sets.bounds)],
+                        names=["key", "grams"])
 
-        found = docs.select(F.xxhash64("id").alias("hash"), "id", "text").mapInArrow(
-            whole_sets, f"key long, id {id_type}, grams array<long>")
-        full = found.join(wanted.distinct(), ["key", "id"], "left_semi").select("key", "grams").dropDuplicates(["key"])
+        # The bitmap may let a few other sets through; no pair names them.
+        full = docs.select(F.xxhash64("id").alias("hash"), "text").mapInArrow(
+            whole_sets, "key long, grams array<long>").dropDuplicates(["key"])
         common = F.size(F.array_intersect("grams_a", "grams_b"))
         return materialize(
             pairs.join(full.toDF("a", "grams_a"), "a").join(full.toDF("b", "grams_b"), "b")
@@ -225,11 +228,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # An n-gram is headed by the set with most repeated n-grams: an edited copy has
     # some of its own, the original has none. Each set is held against the heads
     # it shares most n-grams with; what this leaves apart is compared in full below.
-    central = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    headed = shared.select("gram", "key").join(central, "key")
+    headed = shared.select("gram", "key", F.count(F.lit(1)).over(Window.partitionBy("key")).alias("n"))
     head = headed.groupBy("gram").agg(F.max_by("key", F.struct("n", "key")).alias("head"))
-    heads_of = (headed.join(head, "gram").where("key != head").groupBy("key", "head")
-                .agg(F.count(F.lit(1)).alias("n")))
+    # Dealt by key, which both the counts and their ranks can use; a key has no
+    # more rows than its document has n-grams.
+    heads_of = (shared.select("gram", "key").join(head, "gram").where("key != head").select("key", "head")
+                .repartition("key").groupBy("key", "head").agg(F.count(F.lit(1)).alias("n")))
     nearest = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("n"), "head"))
     first = materialize(heads_of.withColumn("rank", nearest).where(F.col("rank") <= _HEADS)
                         .select(F.least("head", "key").alias("a"), F.greatest("head", "key").alias("b")).distinct())
@@ -240,11 +244,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # the n-gram and the others, and among the others.
     placed = shared.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "component", F.coalesce("component", "key"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("c"), F.max("component").alias("d")).where("c < d")
-    placed = materialize(placed.join(mixed.select("gram"), "gram"))
     main = (placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("gram")
-            .agg(F.max_by("component", F.struct("n", "component")).alias("main")))
-    placed = placed.join(main, "gram").join(sizes.select("key", "parity"), "key")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("groups"))
+            .where("groups > 1").select("gram", "main"))
+    placed = materialize(placed.join(main, "gram")).join(sizes.select("key", "parity"), "key")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     enough = _enough(percent, F.col("x.size"), F.col("y.size"))
     rest = (x.join(y, F.expr("x.gram = y.gram and x.component != y.component and "
