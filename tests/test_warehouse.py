@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from starforge.plans import activity, warehouse, warehouse_sql
+from starforge.plans import activity, star, warehouse, warehouse_sql
 from tests.compare import spark_vs_sql
 from tests.conftest import data_root
 
@@ -46,3 +46,35 @@ def test_weekday_names_one_name_per_number(spark, sf0001):
     assert all(len(p.weekday_name) <= 10 for p in pairs)
     monday = days.where("fecha = DATE'2021-01-04'").first()
     assert monday is None or monday.weekday_number == 1
+
+
+@pytest.mark.parametrize("codes", ["codebook", "lookup"])
+def test_written_payments_are_the_new_ones_and_a_rerun_adds_none(spark, sf0001, scratch, codes):
+    w = star.read_warehouse(spark, sf0001)
+    for _ in range(2):
+        fact = warehouse.write_new_rows(w.fact_payments, star.new_payments_fact_rows(w, codes), scratch, "fact_payments")
+        written = spark.read.parquet(os.path.join(scratch, "fact_payments"))
+        accepted = star.accepted_payments(w).count()
+        assert accepted > 0 and written.count() == accepted
+        assert written.join(w.fact_payments, "payment_id", "left_semi").isEmpty()
+        assert fact.count() == w.fact_payments.count() + accepted
+
+
+def test_written_members_are_the_new_ones_and_a_rerun_adds_none(spark, sf0001, scratch):
+    w = star.read_warehouse(spark, sf0001)
+    extended = star.time_dimension(w)
+    for _ in range(2):
+        dim = warehouse.write_new_members(w.tiempo_dim, extended, scratch, "tiempo_dim")
+        written = spark.read.parquet(os.path.join(scratch, "tiempo_dim"))
+        assert written.count() == extended.count() - w.tiempo_dim.count()
+        assert dim.count() == extended.count()
+
+
+def test_written_rejects_are_the_rejected_rows_and_a_rerun_adds_none(spark, sf001, scratch):
+    w = star.read_warehouse(spark, sf001)
+    for _ in range(2):
+        statuses = warehouse.write_rejects(star.classified_payments(w), "payment_id", scratch, "rejects_payments")
+        rejected = statuses.where("status not in ('accepted', 'repeat', 'loaded')")
+        written = spark.read.parquet(os.path.join(scratch, "rejects_payments"))
+        assert sorted(r[0] for r in written.select("reason").collect()) == sorted(
+            r.status for r in rejected.collect())
