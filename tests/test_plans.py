@@ -2,7 +2,7 @@
 
 import pytest
 
-from starforge.plans import activity, customers, matching, warehouse
+from starforge.plans import activity, customers, matching, star
 
 
 def _plan(df) -> str:
@@ -10,8 +10,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("query", [warehouse.fact_payments, warehouse.fact_chargebacks,
-                                   warehouse.fact_payments_lookup])
+# What the warehouse queries compute before they write it.
+def payments_fact(spark, tables_dir):
+    return star.payments_fact(star.read_warehouse(spark, tables_dir), "codebook")
+
+
+def payments_fact_lookup(spark, tables_dir):
+    return star.payments_fact(star.read_warehouse(spark, tables_dir), "lookup")
+
+
+def chargebacks_fact(spark, tables_dir):
+    return star.chargebacks_fact(star.read_warehouse(spark, tables_dir))
+
+
+def payment_statuses(spark, tables_dir):
+    return star.classified_payments(star.read_warehouse(spark, tables_dir))
+
+
+@pytest.mark.parametrize("query", [payments_fact, chargebacks_fact, payments_fact_lookup])
 def test_dimension_joins_broadcast(spark, sf001, query):
     plan = _plan(query(spark, sf001))
     assert "BroadcastHashJoin" in plan
@@ -19,7 +35,7 @@ def test_dimension_joins_broadcast(spark, sf001, query):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-@pytest.mark.parametrize("query", [warehouse.validate_payments, warehouse.fact_payments,
+@pytest.mark.parametrize("query", [payment_statuses, payments_fact,
                                    activity.monthly_activity, matching.chargeback_match,
                                    customers.customer_summary])
 def test_no_pairs_no_python_rows(spark, sf001, query):
@@ -29,7 +45,7 @@ def test_no_pairs_no_python_rows(spark, sf001, query):
 
 
 def test_validation_uses_no_window_over_rows(spark, sf001):
-    plan = _plan(warehouse.validate_payments(spark, sf001))
+    plan = _plan(payment_statuses(spark, sf001))
     assert "Window" not in plan
 
 
