@@ -14,6 +14,8 @@ without comparing all pairs:
 * **Length, positional and suffix filters** drop candidates whose sizes differ
   too much, whose shared n-grams come too late in the order or are too few for the
   prefixes, or whose n-grams fall too differently into 256 ranges.
+  Sets too large for parities to tell apart are held against each other by how
+  many n-grams they have in each range.
 * **Verification** intersects the whole sets, once per pair.
 
 A group of near copies has about as many links as pairs, and naming them all is
@@ -134,6 +136,19 @@ def _alike(percent: int, parity_a: str, parity_b: str, size_a: str, size_b: str)
     return apart <= F.col(size_a) + F.col(size_b) - 2 * _enough(percent, F.col(size_a), F.col(size_b))
 
 
+def _near_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose counts per range differ by at most ``most``, as do all pairs that
+    link. Small sets have no counts; their parities say as much."""
+    for batch in batches:
+        known = np.flatnonzero(batch.column("counts_a").is_valid().to_numpy(False)
+                               & batch.column("counts_b").is_valid().to_numpy(False))
+        a, b = (np.frombuffer(b"".join(batch.column(c).take(pa.array(known)).to_pylist()), dtype=np.uint8)
+                .reshape(-1, _RANGES).astype(np.int16) for c in ("counts_a", "counts_b"))
+        near = np.ones(len(batch), dtype=bool)
+        near[known] = np.abs(a - b).sum(axis=1) <= batch.column("most").to_numpy()[known]
+        yield batch.select(["a", "b"]).filter(pa.array(near))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                     percent: int = 80) -> DataFrame:
     """(id, n_shingles, component_id) per document: the size of its n-gram set
@@ -159,16 +174,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                      minlength=len(sizes) * _RANGES)
                 parity = np.packbits((ranges & 1).astype(np.uint8), bitorder="little").view(np.int64).reshape(
                     len(sizes), -1)
+                counts = np.minimum(ranges, 255).astype(np.uint8).reshape(len(sizes), -1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(sets.first, len(sizes)), pa.array(signed(set_keys(sets))),
                      pa.array(sizes.astype(np.int32)),
                      list_array(signed(np.concatenate(prefixes)), np.concatenate([[0], np.cumsum(lengths)])),
                      pa.StructArray.from_arrays([pa.array(parity[:, i].copy()) for i in range(_RANGES // 64)],
-                                                names=[f"p{i}" for i in range(_RANGES // 64)])],
-                    names=["id", "key", "size", "prefix", "parity"])
+                                                names=[f"p{i}" for i in range(_RANGES // 64)]),
+                     pa.array([own.tobytes() if size > _RANGES else None for own, size in zip(counts, sizes)],
+                              pa.binary())],
+                    names=["id", "key", "size", "prefix", "parity", "counts"])
 
     indexed = materialize(docs.mapInArrow(
-        index, f"id {id_type}, key long, size int, prefix array<long>, parity struct<p0: long, p1: long, p2: long, p3: long>"))
+        index, f"id {id_type}, key long, size int, prefix array<long>, "
+               "parity struct<p0: long, p1: long, p2: long, p3: long>, counts binary"))
     members = indexed.select("id", "key", "size")
     # One row stands for all documents with its set.
     parts = [f"p{i}" for i in range(_RANGES // 64)]
@@ -198,13 +217,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     grams = indexed.select("key", "size", "prefix").mapInArrow(shared_grams, "key long, size int, at int, gram long")
     shared = materialize(grams.join(repeated, "gram").distinct())
 
+    def counts_of(pairs: DataFrame) -> DataFrame:
+        """(key, counts) of the large sets that pairs name, and of a few others."""
+        keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
+        named = spark.sparkContext.broadcast(key_bitmap(keys, "key"))
+
+        def of_named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(pa.array(perhaps_in(named.value, batch.column("key").to_numpy())))
+
+        return (indexed.where("counts is not null").select("key", "counts")
+                .mapInArrow(of_named, "key long, counts binary").groupBy("key").agg(F.max("counts").alias("counts")))
+
     def verified(pairs: DataFrame) -> DataFrame:
         """The distinct pairs (a, b) that link."""
         pairs = (pairs.join(sizes.toDF("a", "size_a", "parity_a"), "a").join(sizes.toDF("b", "size_b", "parity_b"), "b")
                  .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
                  .where(_alike(percent, "parity_a", "parity_b", "size_a", "size_b"))
-                 .select("a", "b"))
+                 .select("a", "b", (F.col("size_a") + F.col("size_b") - 2 * _enough(
+                     percent, F.col("size_a"), F.col("size_b"))).alias("most")))
         pairs = materialize(pairs)
+        counts = counts_of(pairs)
+        pairs = materialize(pairs.join(counts.toDF("a", "counts_a"), "a", "left").join(counts.toDF("b", "counts_b"), "b", "left")
+                            .mapInArrow(_near_counts, "a long, b long"))
         keys = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
         wanted = heads.join(keys, "key", "left_semi").select(F.xxhash64("id").alias("id"))
         bitmap = spark.sparkContext.broadcast(key_bitmap(wanted, "id"))
