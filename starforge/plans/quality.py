@@ -149,13 +149,6 @@ def reject_summary_from(payments_status: DataFrame, chargebacks_status: DataFram
     return both.groupBy("table_name", "source_file", "status").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged rows per table, file and validation status (accepted, repeat,
-    loaded or a reject reason); per table the rows add up to its row count."""
-    w = star.read_warehouse(spark, tables_dir)
-    return reject_summary_from(star.classified_payments(w), star.classified_chargebacks(w))
-
-
 def _dates_sql(table: str, columns: list[str]) -> str:
     return " UNION ALL ".join(
         f"SELECT '{table}' AS table_name, '{c}' AS column_name, {c} AS value FROM {table} WHERE {c} IS NOT NULL"
@@ -282,9 +275,3 @@ SELECT source_file, count(*) AS rows,
        CAST(sum(CASE WHEN resent AND NOT same THEN 1 ELSE 0 END) AS BIGINT) AS resent_changed
 FROM j GROUP BY 1
 """
-
-REJECT_SUMMARY_SQL = WAREHOUSE_ROWS_SQL + """
-SELECT 'stg_payments' AS table_name, source_file, status, count(*) AS rows FROM pay_status GROUP BY 1, 2, 3
-UNION ALL
-SELECT 'stg_chargebacks', source_file, status, count(*) FROM cb_status GROUP BY 1, 2, 3
-"""

@@ -11,8 +11,9 @@ from starforge.functions.dates import weekday_name, weekday_number
 from starforge.operators import validate
 from starforge.operators.keys import number_rows_by_quantiles
 from starforge.plans import load, star
+from starforge.plans.quality import reject_summary_from
 from starforge.session import materialize, scratch_path
-from starforge.sources.tables import ROW_FILE, ROW_INDEX, append_new, ensure_table
+from starforge.sources.tables import ROW_FILE, ROW_INDEX, append, append_new, ensure_table
 
 
 def write_rejects(classified: DataFrame, id_col: str, warehouse_dir: str, name: str) -> DataFrame:
@@ -60,6 +61,18 @@ def validate_chargebacks(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "rejects_chargebacks")
 
 
+def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows per table, file and validation status (accepted, repeat,
+    loaded or a reject reason); per table the rows add up to its row count.
+    The summary is written beside the rejects tables in a fresh folder."""
+    w, folder = star.read_warehouse(spark, tables_dir), scratch_path(spark, "validate")
+    payments = write_rejects(star.classified_payments(w), "payment_id", folder, "rejects_payments")
+    chargebacks = write_rejects(star.classified_chargebacks(w), "chargebacks_id", folder, "rejects_chargebacks")
+    path = os.path.join(folder, "reject_summary")
+    append(reject_summary_from(payments, chargebacks), path)
+    return spark.read.parquet(path)
+
+
 def dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The time dimension extended with every calendar day the feeds mention.
     New members are written to a fresh folder, here and in the queries below."""

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from starforge.plans import ingest
+from starforge.plans import ingest, runs
 from starforge.sources import landing, lines
 from starforge.sources.feeds import PAYMENTS
 from tests.compare import spark_vs_sql
@@ -96,6 +96,42 @@ def test_audit_adds_up(spark, sf001):
         assert r.lines == r.blank + r.malformed + r.staged
 
 
+def test_a_run_writes_its_tables_and_a_rerun_adds_nothing(spark, scratch):
+    # Made-up files: a new one, one of a stopped run and one of another feed.
+    t0 = dt.datetime(2024, 1, 1)
+    good = "%d;BRL;ADYEN;CASH;20220101;t;Y;N;1"
+    landed = spark.createDataFrame(
+        [("payments/new.csv", 10, t0, 1, good % 1), ("payments/new.csv", 10, t0, 2, "bad"),
+         ("payments/half.csv", 30, t0, 1, good % 2), ("refunds/r.csv", 5, t0, 1, "x")],
+        "file_path string, file_size long, modified_at timestamp, line_no int, line string")
+    spark.createDataFrame([("payments/half.csv", 30, t0, 4, None)], runs.LEDGER_SCHEMA).write.parquet(
+        os.path.join(scratch, "ingest_ledger"))
+
+    def table(*names):
+        return spark.read.parquet(os.path.join(scratch, *names))
+
+    def staged():
+        return sorted(r.payment_id for r in table("staging", "stg_payments").collect())
+
+    runs.ingest_files(landed, [PAYMENTS], scratch, reasons=["unfinished"])
+    assert staged() == [2]
+    assert runs.ingest_files(landed, [PAYMENTS], scratch) == {"quarantine_payments": 1, "stg_payments": 1}
+    assert runs.ingest_files(landed, [PAYMENTS], scratch) == {}
+    assert staged() == [1, 2]
+    assert [(r.file_path, r.line_no, r.line) for r in table("quarantine", "payments").collect()] == [
+        ("payments/new.csv", 2, "bad")]
+    committed = table("ingest_ledger").where("committed_at IS NOT NULL").collect()
+    assert sorted((r.file_path, r.batch_id) for r in committed) == [("payments/half.csv", 5), ("payments/new.csv", 6)]
+
+
+def test_audit_is_written_with_the_run(spark, sf0001, scratch):
+    landed, ledger = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("landed_lines", "ingest_ledger"))
+    files = landing.select_files(landed, ledger)
+    ingest.write_audit(landed, files, os.path.join(scratch, "load_audit"), 7)
+    audit = spark.read.parquet(os.path.join(scratch, "load_audit"))
+    assert audit.count() == files.count() > 0 and audit.where("batch_id != 7").isEmpty()
+
+
 def test_drop_folder_batch_read(spark, scratch):
     from starforge.sources.files import read_feed_folder
 

@@ -10,7 +10,7 @@ from tests.conftest import data_root
 
 NAMES = ["not_null_violations", "length_violations", "duplicate_key_report", "orphan_key_check",
          "invalid_dates_report", "date_values_parsed", "unmapped_codes_report",
-         "late_arrival_report", "redelivery_report", "reject_summary", "chargeback_orphan_key_check"]
+         "late_arrival_report", "redelivery_report", "chargeback_orphan_key_check"]
 
 
 @pytest.mark.parametrize("name", NAMES)
@@ -22,13 +22,6 @@ def test_matches_reference_sql(spark, name, folder):
     spark_vs_sql(query(spark, tables), sql, tables)
 
 
-def test_reject_summary_adds_up_to_staged_rows(spark, sf001):
-    summary = quality.reject_summary(spark, sf001).groupBy("table_name").sum("rows").collect()
-    totals = {r["table_name"]: r["sum(rows)"] for r in summary}
-    for table in ("stg_payments", "stg_chargebacks"):
-        assert totals[table] == spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).count()
-
-
 def test_orphan_check_finds_injected_keys(spark, scratch):
     # Made-up warehouse with one dangling key per dimension and one NULL key.
     fact = spark.createDataFrame(

@@ -19,6 +19,7 @@ CASES = {
     "fact_payments_lookup": (warehouse.fact_payments_lookup, warehouse_sql.FACT_PAYMENTS_LOOKUP_SQL),
     "fact_chargebacks": (warehouse.fact_chargebacks, warehouse_sql.FACT_CHARGEBACKS_SQL),
     "fact_serial_keys": (warehouse.fact_serial_keys, warehouse_sql.FACT_SERIAL_KEYS_SQL),
+    "reject_summary": (warehouse.reject_summary, warehouse_sql.REJECT_SUMMARY_SQL),
     "monthly_activity": (activity.monthly_activity, activity.MONTHLY_ACTIVITY_SQL),
 }
 
@@ -39,6 +40,13 @@ def test_statuses_cover_every_staged_row(spark, sf001):
     assert accepted.count() == accepted.select("payment_id").distinct().count()
 
 
+def test_reject_summary_adds_up_to_staged_rows(spark, sf001):
+    summary = warehouse.reject_summary(spark, sf001).groupBy("table_name").sum("rows").collect()
+    totals = {r["table_name"]: r["sum(rows)"] for r in summary}
+    for table in ("stg_payments", "stg_chargebacks"):
+        assert totals[table] == spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).count()
+
+
 def test_weekday_names_one_name_per_number(spark, sf0001):
     days = warehouse.weekday_names(spark, sf0001)
     pairs = days.select("weekday_number", "weekday_name").distinct().collect()
