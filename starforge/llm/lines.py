@@ -1,12 +1,13 @@
-"""Removal of line chunks that repeat across the corpus.
+"""Removal of blocks of lines that repeat across the corpus.
 
-Each text is cut into chunks of lines. A line ends a chunk when a rolling hash
-over it and the line before it meets a condition, so boundaries depend on the
-lines around them only: text inserted above a shared block shifts the block
-without changing its chunks. A chunk of several lines that occurs more than once
-in the corpus stays where it occurs first (smallest id, then position) and is
-removed elsewhere. Hashes only propose repeats; a chunk goes after its bytes have
-been compared with those of the first occurrence.
+A line goes if a run of ``min_lines`` consecutive lines covering it also occurs
+earlier in the corpus (smaller id, then earlier in the text). So a repeated block
+goes whole, from its first line to its last, and stays where it occurs first. A
+run that overlaps its own first occurrence does not count as a repeat. All runs
+are judged on the input.
+
+Hashes only propose repeats; a run counts after its bytes have been compared with
+those of the first occurrence.
 
 Single lines are left alone, as are NULL and empty texts. A document may end up
 empty; it is returned all the same. Rows that agree in id and text are one
@@ -25,84 +26,77 @@ from pyspark.sql import types as T
 
 from starforge.llm.sketch import key_bitmap, perhaps_in
 from starforge.llm.tables import row_key
-from starforge.llm.words import TextGroup, hash_ranges, ngram_hashes, signed, text_groups
-from starforge.session import materialize
+from starforge.llm.words import TextGroup, hash_ranges, ngram_hashes, run_starts, signed, text_groups
 from starforge.sources.tables import read_table
 
 _LAST = 2**63 - 1
 
 
-def line_chunks(group: TextGroup, every: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Chunks of a text group: row, first byte, end, number of lines, and number
-    within the row. About one line in ``every`` ends a chunk."""
+def find_lines(group: TextGroup) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte and end of each line of a text group; the lines of row i lie
+    between bounds[i] and bounds[i + 1]."""
     breaks = np.flatnonzero(group.data == 0x0A) + 1
     starts = np.union1d(group.offsets[:-1], breaks)
     starts = starts[starts < len(group.data)]
-    row = np.searchsorted(group.offsets, starts, side="right") - 1
-    ends = np.append(starts[1:], len(group.data)).astype(np.int64)
+    ends = np.append(starts[1:], len(group.data))[:len(starts)].astype(np.int64)
     # The break after a line is not part of it, so a last line equals an inner one.
-    text_ends = ends - (group.data[ends - 1] == 0x0A) if len(ends) else ends
-    lines = hash_ranges(group.data, starts, text_ends)
-    last = np.append(row[1:] != row[:-1], True)[:len(row)]
-    pairs = ngram_hashes(lines, 2)
-    last[1:] |= pairs % np.uint64(every) == 0
-    # A pair that spans two rows says nothing about the first line of the second.
-    opening = np.append(True, row[1:] != row[:-1])[:len(row)]
-    alone = np.append(row[1:] != row[:-1], True)[:len(row)]
-    last[opening] = alone[opening]
-    stop = np.flatnonzero(last)
-    begin = np.append(0, stop[:-1] + 1)[:len(stop)]
-    rows = row[stop]
-    number = np.arange(len(stop)) - np.searchsorted(rows, rows)
-    return rows, starts[begin], text_ends[stop], stop - begin + 1, number
-
-
-def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", every: int = 3,
+    ends -= group.data[ends - 1] == 0x0A
+    return starts, ends, np.searchsorted(starts, group.offsets)
+
+
+def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            min_lines: int = 2) -> DataFrame:
-    """``docs`` with repeated chunks of at least ``min_lines`` lines taken out of
+    """``docs`` with repeated blocks of at least ``min_lines`` lines taken out of
     the text, and the number of lines removed in ``n_removed_lines``."""
     spark = docs.sparkSession
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"),
                         row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
 
-    def multi_line(batch: pa.RecordBatch) -> Iterator[tuple]:
-        ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple]:
+        """Runs of lines: group, hash, row in the batch, number of the first line
+        within its text, first byte and end."""
         for group in text_groups(batch.column("text")):
-            rows, starts, ends, lines, number = line_chunks(group, every)
-            wide = lines >= min_lines
-            rows, starts, ends, number = rows[wide], starts[wide], ends[wide], number[wide]
-            yield (group, hash_ranges(group.data, starts, ends), ids[rows + group.first], keys[rows + group.first],
-                   number, starts, ends)
-
-    def list_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            starts, ends, bounds = find_lines(group)
+            first = run_starts(bounds, min_lines)
+            hashes = ngram_hashes(hash_ranges(group.data, starts, ends), min_lines)[first] if len(first) else np.zeros(
+                0, np.uint64)
+            rows = np.searchsorted(bounds, first, side="right") - 1
+            yield (group, hashes, rows + group.first, (first - bounds[rows]).astype(np.int32), starts[first],
+                   ends[first + min_lines - 1])
+
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, chunks, ids, keys, number, _, _ in multi_line(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(chunks)), pa.array(ids), pa.array(keys), pa.array(number.astype(np.int32))],
-                    names=["chunk", "id", "key", "no"])
-
-    # Copies of a row are one document, so they do not make a chunk repeated.
-    places = keyed.mapInArrow(list_chunks, "chunk long, id long, key long, no int")
-    repeated = materialize(places.groupBy("chunk").agg(F.min(F.struct("id", "key", "no")).alias("low"),
-                                                       F.max(F.struct("id", "key", "no")).alias("high"))
-                           .where("low != high").select("chunk", "low"))
-    bitmap = spark.sparkContext.broadcast(key_bitmap(repeated, "chunk"))
-
-    def cut_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            keys = batch.column("key").to_numpy()
+            for _, hashes, rows, number, _, _ in runs(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(signed(hashes)), pa.array(keys[rows]), pa.array(number)],
+                                                 names=["run", "key", "no"])
+
+    # Copies of a row are one document, so they do not make a run repeated.
+    repeated = (keyed.select("key", "text").mapInArrow(list_runs, "run long, key long, no int").groupBy("run")
+                .agg(F.min("key").alias("a"), F.max("key").alias("b"), (F.max("no") - F.min("no")).alias("apart"))
+                .where((F.col("a") < F.col("b")) | (F.col("apart") >= min_lines)))
+    bitmap = spark.sparkContext.broadcast(key_bitmap(repeated, "run"))
+
+    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group, chunks, ids, keys, number, starts, ends in multi_line(batch):
-                hit = np.flatnonzero(perhaps_in(bitmap.value, chunks))
+            ids, keys = batch.column("id").to_numpy(), batch.column("key").to_numpy()
+            for group, hashes, rows, number, starts, ends in runs(batch):
+                hit = np.flatnonzero(perhaps_in(bitmap.value, hashes))
                 data = group.data.tobytes()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(chunks[hit])), pa.array(ids[hit]), pa.array(keys[hit]),
-                     pa.array(number[hit].astype(np.int32)),
+                    [pa.array(ids[rows[hit]]), pa.array(keys[rows[hit]]), pa.array(number[hit]),
                      pa.array([data[a:b] for a, b in zip(starts[hit], ends[hit])], pa.binary())],
-                    names=["chunk", "id", "key", "no", "bytes"])
-
-    texts = materialize(keyed.mapInArrow(cut_chunks, "chunk long, id long, key long, no int, bytes binary")
-                        .join(repeated, "chunk").withColumn("is_first", F.struct("id", "key", "no") == F.col("low")))
-    first = texts.where("is_first").select("chunk", F.col("bytes").alias("first_bytes")).dropDuplicates(["chunk"])
-    dropped = (texts.where("not is_first").join(first, "chunk").where("bytes = first_bytes")
+                    names=["id", "key", "no", "bytes"])
+
+    places = keyed.mapInArrow(cut_runs, "id long, key long, no int, bytes binary")
+    place = F.struct("id", "key", "no")
+    # Grouped by size as well, this is dealt anew for the join, which lets Spark
+    # split the places of a very common run over several tasks.
+    first = (places.groupBy("bytes", F.length("bytes").alias("size"))
+             .agg(F.min(place).alias("low"), F.max(place).alias("high"))
+             .where("low != high").select("bytes", "low"))
+    dropped = (places.join(first, "bytes")
+               .where((F.col("key") != F.col("low.key")) | (F.col("no") - F.col("low.no") >= min_lines))
                .groupBy("key").agg(F.collect_set("no").alias("_dropped")))
 
     schema = T.StructType([f for f in docs.schema.fields if f.name != "n_removed_lines"]
@@ -119,15 +113,16 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
                     kept.append(column.slice(group.first, len(gone)))
                     removed.extend([0] * len(gone))
                     continue
-                rows, starts, ends, lines, number = line_chunks(group, every)
-                data, bounds = group.data.tobytes(), np.searchsorted(rows, np.arange(len(gone) + 1))
-                out = []
+                starts, ends, bounds = find_lines(group)
+                data, out = group.data.tobytes(), []
                 for i, (text, numbers) in enumerate(zip(column.slice(group.first, len(gone)), gone)):
                     if numbers.is_valid:
-                        own = slice(bounds[i], bounds[i + 1])
-                        stays = ~np.isin(number[own], numbers.values.to_numpy())
-                        removed.append(int(lines[own][~stays].sum()))
-                        out.append(b"\n".join([data[a:b] for a, b in zip(starts[own][stays], ends[own][stays])]).decode())
+                        stays = np.ones(bounds[i + 1] - bounds[i], dtype=bool)
+                        for line in range(min_lines):
+                            stays[numbers.values.to_numpy() + line] = False
+                        removed.append(int((~stays).sum()))
+                        own = np.flatnonzero(stays) + bounds[i]
+                        out.append(b"\n".join([data[a:b] for a, b in zip(starts[own], ends[own])]).decode())
                     else:
                         removed.append(0)
                         out.append(text.as_py())

@@ -144,6 +144,26 @@ def test_repeated_blocks_of_lines_stay_once(docs, rows):
     assert all(r.text == texts[i] for i, r in got.items() if r.n_removed_lines == 0)
 
 
+def test_repeated_blocks_of_lines_go_whole(spark, rows):
+    texts = dict((i, t) for i, t, *_ in rows if t)
+    block = "first line\nsecond line\nthird line"
+    texts |= {200: f"own start\n{block}\nown end", 201: f"{block}\nother end", 202: f"other start\n{block}", 203: block,
+              204: f"{block}\n{block}", 205: "same\n" * 5, 206: "third line\nsecond line", 207: "second line"}
+    first, expected = {}, {}
+    for i, text in texts.items():
+        own = text.removesuffix("\n").split("\n")
+        gone = set()
+        for k, pair in enumerate(zip(own, own[1:])):
+            doc, at = first.setdefault(pair, (i, k))
+            if doc != i or k - at >= 2:
+                gone |= {k, k + 1}
+        expected[i] = ("\n".join(line for k, line in enumerate(own) if k not in gone) if gone else text, len(gone))
+    assert [expected[i] for i in (201, 202, 203, 204)] == [("other end", 3), ("other start", 3), ("", 3), ("", 6)]
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.n_removed_lines) for r in lines.remove_repeated_chunks(df).collect()}
+    assert got == expected
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty = spark.createDataFrame([], SCHEMA)
     repeated = spark.createDataFrame([(1, "a b c d e f", None, None)] * 3 + [(None, "a b c d e f", None, None)], SCHEMA)
