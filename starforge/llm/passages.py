@@ -192,11 +192,11 @@ def _locate(window: int):
 
         symbols: dict[str, str] = {}
         first: dict[str, int] = {}
-        done: set[int] = set()
+        done: dict[int, int] = {}  # windows with a source, per piece
         anchor = None
         for block in blocks(batches):
             if block[0][0] != anchor:  # nothing of the last block is needed any more
-                symbols, first, done = {}, {}, set()
+                symbols, first, done = {}, {}, {}
             anchor = block[-1][0]
             recurring = set()
             texts = []
@@ -218,13 +218,15 @@ def _locate(window: int):
             automaton.make_automaton()
             out: list[tuple[int, int, list[int]]] = []
             for (own_anchor, piece, _, _, _), coded in zip(block, texts):
-                if piece in done:
+                if done.get(piece) == len(coded) - window + 1:
                     continue
                 found = [_LAST] * (len(coded) - window + 1)
                 for end, source in automaton.iter(coded):
                     found[end - window + 1] = source
-                if min(found) < _LAST:
-                    done.add(piece)
+                # A later block may find more windows of a piece; it then comes again.
+                known = len(found) - found.count(_LAST)
+                if known > done.get(piece, 0):
+                    done[piece] = known
                     out.append((own_anchor, piece, found))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),

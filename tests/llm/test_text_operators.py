@@ -83,6 +83,21 @@ def test_repeated_passages_go_where_a_smaller_id_has_them(docs, rows):
     assert got == expected
 
 
+def test_pieces_come_again_when_a_later_block_finds_more(monkeypatch):
+    import pyarrow as pa
+
+    monkeypatch.setattr(passages, "_BLOCK_PIECES", 2)
+    passage = " ".join(f"w{i}" for i in range(13))
+    # One anchor; each piece has a first word of its own and occurs twice, 20 documents apart.
+    pieces = [(1, i % 20, i, i, f"a{i % 20} {passage}") for i in range(40)]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*pieces)], names=["anchor", "piece", "id", "last", "words"])
+    found = {}
+    for out in passages._locate(13)(iter([batch])):
+        for row in out.to_pylist():
+            found[row["piece"]] = [min(s) for s in zip(row["sources"], found.get(row["piece"], row["sources"]))]
+    assert found == {i: [i, 0] for i in range(20)}
+
+
 def test_quality_measures_match_plain_counts(docs, rows):
     got = {r.doc_id: r for r in quality.judge(docs).collect()}
     for i, text, *_ in rows:
