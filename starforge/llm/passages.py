@@ -23,7 +23,9 @@ over, so work is narrowed in steps, each of which keeps every repeated window:
    covered words are taken out of their documents.
 
 A shard's automata are built for a bounded block of pieces at a time. Only the
-distinct windows around one single anchor are ever kept beyond a block.
+distinct windows around one single anchor are ever kept beyond a block. Anchors
+with more than two blocks of pieces do not go to a shard: their windows are
+shuffled one by one, by their words, so no task needs all pieces of an anchor.
 
 NULL texts have no words. A NULL id counts as larger than all others. Rows that
 agree in id and text are one document; rows with equal ids and different texts
@@ -40,7 +42,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm.sketch import key_bitmap, perhaps_in
+from starforge.llm.sketch import key_bitmap, key_bitmaps, perhaps_in
 from starforge.llm.tables import WORD_PATTERN, list_array, row_key, small_batches
 from starforge.llm.words import (TextGroup, Words, find_words, ngram_hashes, run_hashes, run_starts, signed,
                                  text_groups)
@@ -114,9 +116,11 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
 
     recurring = (docs.mapInArrow(list_anchors, "id long, anchors array<long>")
                  .select("id", F.explode("anchors").alias("anchor"))
-                 .groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+                 .groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                        F.count(F.lit(1)).alias("n"))
                  .where("first < last"))
-    bitmap = spark.sparkContext.broadcast(key_bitmap(recurring, "anchor"))
+    every, large = key_bitmaps(recurring, "anchor", [F.lit(True), F.col("n") > 2 * _BLOCK_PIECES])
+    bitmap, common = spark.sparkContext.broadcast(every), spark.sparkContext.broadcast(large)
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Runs with a recurring anchor: group, words, and columns per run."""
@@ -128,23 +132,28 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
             last = first + sizes + window - 1
             yield group, words, rows, anchors, first, last, run_hashes(words.hashes, first, last)
 
-    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy()
-            found = []
-            for group, words, rows, anchors, first, last, piece in pieces(batch):
-                text, begins = _joined_words(group, words)
-                own = ids[rows + group.first]
-                once, low, high = _merge(piece, own, own)
-                cut = [text[a:b - 1] for a, b in zip(begins[first[once]], begins[last[once]])]
-                found.append((anchors[once], piece[once], low, high, cut))
-            if found:
-                anchors, piece, low, high = (np.concatenate([f[i] for f in found]) for i in range(4))
-                once, low, high = _merge(piece, low, high)
-                text = pa.array([t for f in found for t in f[4]], pa.binary()).cast(pa.string())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(signed(anchors[once])), pa.array(signed(piece[once])), pa.array(low), pa.array(high),
-                     text.take(pa.array(once))], names=["anchor", "piece", "id", "last", "words"])
+    def cut_pieces(from_common: bool):
+        """Distinct pieces of each batch, around the common anchors or the others."""
+        def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                ids = batch.column("id").to_numpy()
+                found = []
+                for group, words, rows, anchors, first, last, piece in pieces(batch):
+                    wanted = perhaps_in(common.value, anchors) == from_common
+                    rows, anchors, first, last, piece = (x[wanted] for x in (rows, anchors, first, last, piece))
+                    text, begins = _joined_words(group, words)
+                    own = ids[rows + group.first]
+                    once, low, high = _merge(piece, own, own)
+                    cut = [text[a:b - 1] for a, b in zip(begins[first[once]], begins[last[once]])]
+                    found.append((anchors[once], piece[once], low, high, cut))
+                if found:
+                    anchors, piece, low, high = (np.concatenate([f[i] for f in found]) for i in range(4))
+                    once, low, high = _merge(piece, low, high)
+                    text = pa.array([t for f in found for t in f[4]], pa.binary()).cast(pa.string())
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(signed(anchors[once])), pa.array(signed(piece[once])), pa.array(low), pa.array(high),
+                         text.take(pa.array(once))], names=["anchor", "piece", "id", "last", "words"])
+        return docs.mapInArrow(cut_batches, "anchor long, piece long, id long, last long, words string")
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,9 +164,10 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
                      pa.array(keys[rows + group.first]), pa.array((first - words.bounds[rows]).astype(np.int32))],
                     names=["anchor", "piece", "id", "key", "start"])
 
-    shards = (docs.mapInArrow(cut_pieces, "anchor long, piece long, id long, last long, words string")
-              .repartition("anchor").sortWithinPartitions("anchor", "id"))
+    shards = cut_pieces(False).repartition("anchor").sortWithinPartitions("anchor", "id")
     sources = shards.mapInArrow(_locate(window), "anchor long, piece long, sources array<long>")
+    if large.any():
+        sources = sources.unionByName(_window_sources(cut_pieces(True), window))
     places = docs.mapInArrow(list_places, "anchor long, piece long, id long, key long, start int")
     return (places.join(sources, ["anchor", "piece"])
             .select("key", F.expr("filter(transform(sources, (s, i) -> if(s < id, start + i, -1)), p -> p >= 0)")
@@ -165,6 +175,23 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
             .where(F.size("at") > 0))
 
 
+def _window_sources(pieces: DataFrame, window: int) -> DataFrame:
+    """What ``_locate`` finds, by a shuffle of single windows."""
+    windows = pieces.withColumn("words", F.split("words", " ")).select(
+        "anchor", "piece", "id", "last", F.posexplode(F.expr(
+            f"transform(sequence(1, size(words) - {window - 1}), i -> array_join(slice(words, i, {window}), ' '))"))
+        .alias("at", "words"))
+    # Grouped by size as well, this is dealt anew for the join, which lets Spark
+    # split the places of a very common window over several tasks.
+    first = (windows.groupBy("words", F.length("words").alias("size"))
+             .agg(F.min("id").alias("source"), F.max("last").alias("last")).where("source < last").select("words", "source"))
+    found = F.struct("at", F.coalesce("source", F.lit(_LAST)).alias("source"))
+    return (windows.select("anchor", "piece", "at", "words").join(first, "words", "left")
+            .groupBy("anchor", "piece").agg(F.array_sort(F.collect_set(found)).alias("found"))
+            .select("anchor", "piece", F.col("found.source").alias("sources"))
+            .where(F.array_min("sources") < _LAST))
+
+
 def _locate(window: int):
     """For each distinct piece of a shard, sorted by anchor and document id: per
     window, the smallest id of a document that has it (the largest long where

@@ -9,7 +9,7 @@ the bitmap, more rows reach them and the results do not change.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITMAP_BITS = 1 << 25
@@ -18,11 +18,19 @@ BITMAP_BITS = 1 << 25
 def key_bitmap(keys: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
     """Bitmap of the non-NULL keys of a long column, as 64-bit words; ``bits``
     is a power of two of at least 64. At most ``bits / 64`` rows are collected."""
-    place = keys.where(F.col(column).isNotNull()).select(F.pmod(F.col(column), F.lit(bits)).alias("p"))
+    return key_bitmaps(keys, column, [F.lit(True)], bits)[0]
+
+
+def key_bitmaps(keys: DataFrame, column: str, conditions: list[Column], bits: int = BITMAP_BITS) -> list[np.ndarray]:
+    """For each condition, the bitmap of the keys in rows that meet it, all in one job."""
+    place = keys.where(F.col(column).isNotNull()).select(
+        F.pmod(F.col(column), F.lit(bits)).alias("p"), *[c.alias(f"in{i}") for i, c in enumerate(conditions)])
     packed = place.groupBy(F.expr("p div 64").alias("word")).agg(
-        F.expr("bit_or(shiftleft(1L, cast(p % 64 as int)))").alias("bits")).toArrow()
-    out = np.zeros(bits // 64, dtype=np.uint64)
-    out[packed["word"].to_numpy()] = packed["bits"].to_numpy().view(np.uint64)
+        *[F.expr(f"coalesce(bit_or(if(in{i}, shiftleft(1L, cast(p % 64 as int)), 0L)), 0L)").alias(f"bits{i}")
+          for i in range(len(conditions))]).toArrow()
+    out = [np.zeros(bits // 64, dtype=np.uint64) for _ in conditions]
+    for i, own in enumerate(out):
+        own[packed["word"].to_numpy()] = packed[f"bits{i}"].to_numpy().view(np.uint64)
     return out
 
 

@@ -68,7 +68,9 @@ def test_near_duplicates_finds_every_link(docs, rows):
     assert got == {i: (len(sets[i]), root(i)) for i in sets}
 
 
-def test_repeated_passages_go_where_a_smaller_id_has_them(docs, rows):
+@pytest.mark.parametrize("block", [20_000, 2])
+def test_repeated_passages_go_where_a_smaller_id_has_them(docs, rows, block, monkeypatch):
+    monkeypatch.setattr(passages, "_BLOCK_PIECES", block)
     first = {}
     for i, text, *_ in rows:
         words = WORDS.findall(text or "")
@@ -98,6 +100,28 @@ def test_pieces_come_again_when_a_later_block_finds_more(monkeypatch):
     assert found == {i: [i, 0] for i in range(20)}
 
 
+def test_no_task_gets_all_pieces_of_a_common_passage(spark, monkeypatch):
+    locate = passages._locate
+
+    def limited(window):
+        def counted(batches):
+            pieces = collections.Counter()
+            for batch in batches:
+                pieces.update(batch.column("anchor").to_pylist())
+                assert max(pieces.values(), default=0) <= 4
+                yield batch
+        found = locate(window)
+        return lambda batches: found(counted(batches))
+
+    monkeypatch.setattr(passages, "_BLOCK_PIECES", 2)
+    monkeypatch.setattr(passages, "_locate", limited)
+    passage = " ".join(f"w{i}" for i in range(30))
+    texts = [f"a{i} b{i} c{i} {passage} d{i} e{i}" for i in range(20)] * 2
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    got = {r.doc_id: r.kept_text for r in passages.remove_repeated(df).collect()}
+    assert got == {i: texts[0] if i == 0 else "" if i >= 20 else f"a{i} b{i} c{i} d{i} e{i}" for i in range(40)}
+
+
 def test_quality_measures_match_plain_counts(docs, rows):
     got = {r.doc_id: r for r in quality.judge(docs).collect()}
     for i, text, *_ in rows:
