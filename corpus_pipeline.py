@@ -30,10 +30,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near duplicates, the document with the smallest id."""
-    groups = jaccard.near_duplicates(docs)
-    heads = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(heads, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near duplicates, the document with the smallest id, or one
+    without an id where the group has no other. Rows that agree in id and text are
+    one document and stay once."""
+    # Ordered by id with NULL last; the text tells apart rows that share an id.
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                   F.xxhash64("text").alias("text"))
+    rows = docs.withColumn("_row", row)
+    heads = jaccard.near_duplicates(rows, "_row").where("_row = component_id").select("_row").distinct()
+    return rows.dropDuplicates(["_row"]).join(heads, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
