@@ -49,7 +49,7 @@ from starforge.sources.tables import read_table
 # space stays with its word, as there is nothing after it to encode.
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 # A task forgets its words when it knows more than this.
-_KNOWN_WORDS = 1 << 19
+_KNOWN_WORDS = 1 << 17
 # Words of one text that are hashed at a time.
 _HASHED_WORDS = 1 << 16
 
