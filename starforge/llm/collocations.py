@@ -5,16 +5,16 @@ phrases of two to ``max_words`` words are counted within pieces, per language. O
 phrases with ``min_count`` occurrences matter, and every part of such a phrase is as
 frequent, so three passes over the texts narrow the search without losing any:
 
-1. Words are counted.
-2. Pairs of frequent words are counted under a hash of 64 bits. Pairs that share a
-   hash are counted together, which can only let a rare pair through.
-3. Each shard of texts, reduced to its runs of frequent pairs, becomes a bidirectional
+1. Words are counted under a short hash. Words that share a hash are counted
+   together, which can only let a rare word through.
+2. Pairs of the remaining words are counted in the same way.
+3. Each shard of texts, reduced to its runs of remaining pairs, becomes a bidirectional
    FM-index over word numbers. Starting from single words, the intervals of all
    phrases are extended by one word at a time, to the right and to the left in turn.
    An interval's length is the phrase's count. Counts are added up over the shards
-   by the phrase itself.
+   by the phrase itself, and only now is decided what is frequent.
 
-What is frequent reaches the tasks as bitmaps, whose size follows the number of keys
+What remains reaches the next pass as a bitmap, whose size follows the number of keys
 up to a limit; a fuller one lets more rare phrases through to the final counts and
 changes no result. Shards are bounded, and a frequent phrase arrives once per shard
 at most, so neither a very common phrase nor a language with most texts burdens one
@@ -113,31 +113,39 @@ def map_shards(docs: DataFrame, text_col: str, lang_col: str, schema: str,
         F.col(text_col).alias("text"), F.coalesce(lang_col, F.lit("und")).alias("lang")).mapInArrow(shards, schema)
 
 
-def count_words(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", **options) -> DataFrame:
-    """How often each word occurs: (lang, phrase, key, n). The rows without a phrase
-    hold the number of all words of a language."""
+def short_hash(keys: np.ndarray) -> np.ndarray:
+    """40 bits of a hash: enough to tell most pairs of words apart, and no more
+    bytes to shuffle than that takes."""
+    return keys >> np.uint64(24)
+
+
+def perhaps_frequent(docs: DataFrame, keys_of: Callable[[Shard], tuple[np.ndarray, np.ndarray]], min_count: int,
+                     text_col: str, lang_col: str, **options) -> np.ndarray:
+    """Bitmap of the keys that add up to ``min_count`` or more over all shards.
+    ``keys_of`` gives the distinct keys of a shard and how often each occurs."""
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        n = np.bincount(shard.numbers, minlength=len(shard.keys))
-        yield pa.RecordBatch.from_arrays([shard.langs, shard.texts.cast(pa.string()),
-                                          pa.array(words.signed(shard.keys)), pa.array(n)],
-                                         names=["lang", "phrase", "key", "n"])
-        lang = shard.langs.dictionary_encode()
-        totals = np.bincount(lang.indices.to_numpy(), n, len(lang.dictionary)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [lang.dictionary, pa.nulls(len(totals), pa.string()), pa.nulls(len(totals), pa.int64()), pa.array(totals)],
-            names=["lang", "phrase", "key", "n"])
+        keys, n = keys_of(shard)
+        yield pa.RecordBatch.from_arrays([pa.array(words.signed(keys)), pa.array(n)], names=["key", "n"])
+
+    keys = materialize(map_shards(docs, text_col, lang_col, "key long, n long", count, **options)
+                       .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"))
+    # About 1 bit in 16 is set, up to the largest size.
+    bits = min(max(1 << (16 * keys.count()).bit_length(), 1 << 16), MAX_BITMAP_BITS)
+    return key_bitmap(keys, "key", bits)
 
-    return (map_shards(docs, text_col, lang_col, "lang string, phrase string, key long, n long", count, **options)
-            .groupBy("lang", "phrase", "key").agg(F.sum("n").alias("n")))
+
+def word_keys(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+    """Short hashes of a shard's words, and how often each occurs."""
+    return short_hash(shard.keys), np.bincount(shard.numbers, minlength=len(shard.keys))
 
 
 def frequent_pairs(shard: Shard, frequent: np.ndarray,
                    pairs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Places in a shard where a pair of words starts that is perhaps frequent, by
     its words and, where given, by the bitmap of ``pairs``, and the pairs' hashes."""
-    good = perhaps_in(frequent, shard.keys)[shard.numbers]
+    good = perhaps_in(frequent, short_hash(shard.keys))[shard.numbers]
     at = np.flatnonzero(good[:-1] & good[1:] & (shard.pieces[:-1] == shard.pieces[1:]))
-    keys = words.mix(shard.keys[shard.numbers[at]] * np.uint64(3) + shard.keys[shard.numbers[at + 1]])
+    keys = short_hash(words.mix(shard.keys[shard.numbers[at]] * np.uint64(3) + shard.keys[shard.numbers[at + 1]]))
     if pairs is None:
         return at, keys
     good = perhaps_in(pairs, keys)
@@ -212,31 +220,32 @@ def phrases_of(sequence: np.ndarray, max_words: int) -> Iterator[Phrases]:
             yield phrases
 
 
-def _bitmap(keys: DataFrame, n: int) -> np.ndarray:
-    """Bitmap of ``n`` keys with about 1 in 16 bits set, up to the largest size."""
-    return key_bitmap(keys, "key", min(max(1 << (16 * n).bit_length(), 1 << 16), MAX_BITMAP_BITS))
-
-
 def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, text_col: str = "text",
                   lang_col: str = "lang", **options) -> DataFrame:
     """Words and phrases of up to ``max_words`` words that occur ``min_count`` times
     or more: (lang, phrase, size, n). The rows without a phrase hold the number of
     all words of a language."""
-    singles = materialize(count_words(docs, text_col, lang_col, **options)
-                          .where((F.col("n") >= min_count) | F.col("phrase").isNull()))
     context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(_bitmap(singles, singles.count()))
-
-    def count_pairs(shard: Shard) -> Iterator[pa.RecordBatch]:
-        keys, n = np.unique(frequent_pairs(shard, frequent.value)[1], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(words.signed(keys)), pa.array(n)], names=["key", "n"])
+    columns = text_col, lang_col
+    frequent = context.broadcast(perhaps_frequent(docs, word_keys, min_count, *columns, **options))
+    pairs = context.broadcast(perhaps_frequent(
+        docs, lambda shard: np.unique(frequent_pairs(shard, frequent.value)[1], return_counts=True), min_count,
+        *columns, **options))
 
-    pairs = materialize(map_shards(docs, text_col, lang_col, "key long, n long", count_pairs, **options)
-                        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"))
-    known_pairs = context.broadcast(_bitmap(pairs, pairs.count()))
+    def batch(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [langs, phrases.cast(pa.string()), pa.array(np.full(len(counts), size, np.int32)), pa.array(counts)],
+            names=["lang", "phrase", "size", "n"])
 
     def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        at, _ = frequent_pairs(shard, frequent.value, known_pairs.value)
+        n = np.bincount(shard.numbers, minlength=len(shard.keys))
+        lang = shard.langs.dictionary_encode()
+        totals = np.bincount(lang.indices.to_numpy(), n, len(lang.dictionary)).astype(np.int64)
+        yield batch(lang.dictionary, pa.nulls(len(totals), pa.string()), 0, totals)
+        known = np.flatnonzero(perhaps_in(frequent.value, short_hash(shard.keys)))
+        yield batch(shard.langs.take(pa.array(known)), shard.texts.take(pa.array(known)), 1, n[known])
+
+        at, _ = frequent_pairs(shard, frequent.value, pairs.value)
         # A run of pairs that overlap gives its words in order, then a 0.
         last = np.diff(at, append=-1) != 1
         sequence = np.zeros(len(at) + 2 * last.sum(), dtype=np.int64)
@@ -244,16 +253,13 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, text
         sequence[place] = shard.numbers[at] + 1
         sequence[place[last] + 1] = shard.numbers[at[last] + 1] + 1
         for phrases in phrases_of(sequence, max_words):
-            columns = [shard.texts.take(pa.array(column - 1)) for column in phrases.words.T]
-            yield pa.RecordBatch.from_arrays(
-                [shard.langs.take(pa.array(phrases.words[:, 0] - 1)),
-                 pc.binary_join_element_wise(*columns, pa.scalar(" ", pa.large_string())).cast(pa.string()),
-                 pa.array(np.full(len(phrases.counts), len(columns), np.int32)), pa.array(phrases.counts)],
-                names=["lang", "phrase", "size", "n"])
-
-    longer = (map_shards(docs, text_col, lang_col, "lang string, phrase string, size int, n long", count, **options)
-              .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
-    return materialize(singles.select("lang", "phrase", F.lit(1).alias("size"), "n").unionByName(longer))
+            own = [shard.texts.take(pa.array(column - 1)) for column in phrases.words.T]
+            yield batch(shard.langs.take(pa.array(phrases.words[:, 0] - 1)),
+                        pc.binary_join_element_wise(*own, pa.scalar(" ", pa.large_string())), len(own), phrases.counts)
+
+    return materialize(map_shards(docs, *columns, "lang string, phrase string, size int, n long", count, **options)
+                       .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+                       .where((F.col("n") >= min_count) | F.col("phrase").isNull()))
 
 
 def collocations(docs: DataFrame, min_count: int = 30, max_words: int = 4, covered_percent: int = 80,
