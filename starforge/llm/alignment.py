@@ -52,6 +52,8 @@ _CUT = re.compile(r"(?<=\S) (?!\Z)")
 _KNOWN_WORDS = 1 << 17
 # Words of one text that are hashed at a time.
 _HASHED_WORDS = 1 << 16
+# Rows whose links are counted or scored at a time.
+_SCORED_ROWS = 256
 
 
 def read_byte_vocabulary(path: str) -> dict[bytes, int]:
@@ -215,6 +217,13 @@ def align_texts(docs: DataFrame, ranks: dict[bytes, int], pieces: bytes, id_col:
                  "link_a array<int>, link_b array<int>")
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few hundred rows at a time, since each may hold many links."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _SCORED_ROWS):
+            yield batch.slice(start, _SCORED_ROWS)
+
+
 def pair_codes(batch: pa.RecordBatch) -> np.ndarray:
     """The links of a batch as one number each, A's id above B's."""
     a, b = (batch.column(name).flatten().to_numpy().astype(np.int64) for name in ("link_a", "link_b"))
@@ -225,7 +234,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """How many links join each pair of ids in the whole corpus: (pair, n), with
     the pair as in ``pair_codes``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             pairs, n = np.unique(pair_codes(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
 
@@ -250,7 +259,7 @@ def score_links(aligned: DataFrame, counts: DataFrame, id_col: str = "doc_id") -
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in _slices(batches):
             at = np.searchsorted(pairs, pair_codes(batch))
             bounds = np.concatenate([[0], np.cumsum(batch.column("n_groups").to_numpy())])
             sums = [np.concatenate([[0], np.cumsum(values[at], dtype=np.int64)]) for values in (best, n)]

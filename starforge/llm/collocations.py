@@ -43,7 +43,7 @@ from starforge.session import materialize
 from starforge.sources.tables import read_table
 
 # Bytes of text in a shard.
-SHARD_BYTES = 12 << 20
+SHARD_BYTES = 6 << 20
 # Largest bitmap of frequent keys, in bits.
 MAX_BITMAP_BITS = 1 << 30
 
