@@ -1,27 +1,16 @@
-"""Batch reading of a drop folder of raw feed files.
-
-Files are read whole, one row per file, so every line keeps its exact line
-number; lines are then split and typed by the same parser as landed lines.
-Spark's file listing skips names starting with ``_`` or ``.``; feeds that use
-such names should be read as landed-line records instead.
-"""
+"""Batch reading of a drop folder of raw feed files."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starforge.sources import lines
 from starforge.sources.feeds import FeedSpec
+from starforge.sources.folder_lines import RANGE_BYTES, read_folder_lines
 
 
-def read_feed_folder(spark: SparkSession, drop_root: str, feed: FeedSpec) -> DataFrame:
+def read_feed_folder(spark: SparkSession, drop_root: str, feed: FeedSpec, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Parsed lines of ``<drop_root>/<feed>/*.csv`` (lower-case extension,
     no subfolders): file_path relative to the drop root, file_size,
     modified_at, line_no, line, text, outcome and the feed's typed columns."""
-    from starforge.streaming.ingest import file_lines
-
-    files = (spark.read.format("text").option("wholetext", True)
-             .load(os.path.join(drop_root, feed.name, "*.csv")).select("value", "_metadata"))
-    return lines.parse_lines(file_lines(files, drop_root), feed)
+    return lines.parse_lines(read_folder_lines(spark, drop_root, [feed.name], range_bytes=range_bytes), feed)

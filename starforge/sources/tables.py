@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Columns that identify a staged row physically: the Parquet file it sits in
@@ -29,11 +30,15 @@ def read_path(spark: SparkSession, path: str, with_row_id: bool = False) -> Data
     """Read the Parquet table at ``path``; optionally add the row identity."""
     df = spark.read.parquet(path)
     if with_row_id:
-        df = df.select("*", F.col("_metadata.file_path").alias(ROW_FILE),
-                       F.col("_metadata.row_index").alias(ROW_INDEX))
+        df = df.select("*", *row_id_columns())
     return df
 
 
+def row_id_columns() -> list[Column]:
+    """The row identity of a DataFrame that reads a Parquet table directly."""
+    return [F.col("_metadata.file_path").alias(ROW_FILE), F.col("_metadata.row_index").alias(ROW_INDEX)]
+
+
 def with_row_id(df: DataFrame, *columns: str) -> DataFrame:
     """Name existing columns as the row identity of a DataFrame not read from
     Parquet (for instance parsed lines, identified by file and line number)."""
@@ -51,11 +56,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def ensure_table(spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """The table at ``path``, created empty with ``schema`` when absent."""
     if not table_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        spark.createDataFrame([], schema).write.mode("append").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append(df: DataFrame, path: str) -> None:
@@ -63,22 +68,25 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_new(df: DataFrame, path: str, keys: list[str], check_existing: bool = True) -> int:
+def append_new(df: DataFrame, path: str, keys: list[str], check_existing: bool = True,
+               existing: DataFrame | None = None, partition_by: Sequence[str] = ()) -> int:
     """Append the rows of ``df`` whose ``keys`` the table does not hold yet.
 
     Makes a write idempotent: replaying it after a crash, or rerunning it on
-    the same input, adds nothing. Callers whose rows were already computed
+    the same input, adds nothing. Callers that know which of the table's rows can
+    match pass these as ``existing``. Callers whose rows were already computed
     against the current table (facts exclude loaded ids during validation)
     pass ``check_existing=False``: a Spark write commits all its files or
-    none, so such rows cannot be present. Returns the number of rows appended.
+    none, so such rows cannot be present. Returns the number of rows appended,
+    which the write itself counts.
     """
     spark = df.sparkSession
-    if check_existing and table_exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
-        df = df.join(existing, keys, "left_anti").select(*df.columns)
-    df = df.cache()
-    n = df.count()
-    if n:
-        df.write.mode("append").parquet(path)
-    df.unpersist()
-    return n
+    if check_existing:
+        if existing is None and table_exists(spark, path):
+            existing = spark.read.parquet(path)
+        if existing is not None:
+            columns = df.columns
+            df = df.join(existing.select(*keys), keys, "left_anti").select(*columns)
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition_by).parquet(path)
+    return written.get["rows"]

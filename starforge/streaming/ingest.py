@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.sources import lines
 from starforge.sources.feeds import FeedSpec
+from starforge.sources.landing import VERSION, feed_of
 from starforge.sources.tables import append_new, ensure_table
 
 
@@ -69,24 +70,22 @@ def stream_feed_files(spark: SparkSession, drop_root: str, feed: FeedSpec, check
 
 def staging_schema(feed: FeedSpec) -> str:
     return ", ".join(f"{n} {t}" for n, t in feed.columns) + \
-        ", source_file string, file_modified timestamp, line_no int"
+        ", source_file string, file_size bigint, file_modified timestamp, line_no int"
 
 
 def stage_lines(landed: DataFrame, feed: FeedSpec, staging_path: str, quarantine_path: str) -> None:
     """Parse landed-line records of the feed's files and append them: malformed
     lines to quarantine, staged lines to staging, each key once."""
-    from starforge.sources.landing import feed_of
-
     mine = (landed.where(feed_of(F.col("file_path")) == feed.name)
-            .dropDuplicates(["file_path", "modified_at", "line_no"]))
+            .dropDuplicates([*VERSION, "line_no"]))
     parsed = lines.parse_lines(mine, feed).cache()
     bad = parsed.where(F.col("outcome") == lines.MALFORMED).select(
         "file_path", "file_size", "modified_at", "line_no", F.col("text").alias("line"))
-    append_new(bad, quarantine_path, ["file_path", "modified_at", "line_no"])
+    append_new(bad, quarantine_path, [*VERSION, "line_no"])
     staged = parsed.where(F.col("outcome") == lines.STAGED).select(
-        *feed.names, F.col("file_path").alias("source_file"),
+        *feed.names, F.col("file_path").alias("source_file"), "file_size",
         F.col("modified_at").alias("file_modified"), F.col("line_no").cast("int"))
-    append_new(staged, staging_path, ["source_file", "file_modified", "line_no"])
+    append_new(staged, staging_path, ["source_file", "file_size", "file_modified", "line_no"])
     parsed.unpersist()
 
 

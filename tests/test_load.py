@@ -6,12 +6,22 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from starforge.plans import load, warehouse_sql
+from starforge.plans import load, runs, warehouse_sql
 from starforge.plans.ingest import RESUME_UNFINISHED_LOAD_SQL
 from starforge.sources import landing
+from starforge.sources.feeds import CHARGEBACKS, PAYMENTS
 from starforge.sources.tables import read_path, read_table
 from tests.compare import assert_same_rows, duck
 
+# Made-up payments lines.
+LINE = "%d;BRL;ADYEN;CASH;20220101;t;Y;N;1"
+
+
+def land(spark, *files):
+    """Landed lines of made-up files, each given as (path, size, time, payment ids)."""
+    return spark.createDataFrame([(path, size, at, i, LINE % n) for path, size, at, ids in files
+                                  for i, n in enumerate(ids, 1)], runs.LANDED_SCHEMA)
+
 
 @pytest.fixture(scope="module")
 def loaded(spark, sf001, tmp_path_factory):
@@ -81,11 +91,12 @@ def test_resume_stages_each_line_once(spark, sf001, tmp_path):
     assert unfinished.count() > 0
     # A stopped run had staged the first ten lines of each unfinished payments file.
     from starforge.plans.ingest import parsed_lines_of
-    from starforge.sources.feeds import PAYMENTS
     early = (parsed_lines_of(landed, unfinished, PAYMENTS).where("outcome = 'staged' AND line_no <= 10")
-             .select(*PAYMENTS.names, F.col("file_path").alias("source_file"),
+             .select(*PAYMENTS.names, F.col("file_path").alias("source_file"), "file_size",
                      F.col("modified_at").alias("file_modified"), F.col("line_no").cast("int")))
-    early.write.mode("append").parquet(os.path.join(root, "staging", "stg_payments"))
+    stopped = ledger.join(unfinished, landing.VERSION, "left_semi").agg(F.min("batch_id")).first()[0]
+    (early.withColumn("batch_id", F.lit(stopped)).write.mode("append").partitionBy("batch_id")
+     .parquet(os.path.join(root, "staging", "stg_payments")))
     load.full_load(spark, landed, root)
     staged = read_path(spark, os.path.join(root, "staging", "stg_payments")).where("line_no IS NOT NULL")
     dupes = staged.groupBy("source_file", "file_modified", "line_no").count().where("count > 1")
@@ -93,3 +104,35 @@ def test_resume_stages_each_line_once(spark, sf001, tmp_path):
     resumed = duck(sf001).sql(RESUME_UNFINISHED_LOAD_SQL + " ").df()
     got = staged.join(unfinished.select(F.col("file_path").alias("source_file")), "source_file", "left_semi")
     assert got.count() == int((resumed["feed"] == "payments").sum())
+
+
+def test_a_file_that_changes_within_its_time_loses_no_lines(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    load.full_load(spark, land(spark, ("payments/a.csv", 70, at, [1, 2])), scratch)
+    load.full_load(spark, land(spark, ("payments/a.csv", 108, at, [11, 12, 13])), scratch)
+    fact = spark.read.parquet(os.path.join(scratch, "warehouse", "fact_payments"))
+    assert sorted(r.payment_id for r in fact.collect()) == [1, 2, 11, 12, 13]
+
+
+def test_codebooks_never_take_the_id_of_a_member(spark, scratch):
+    spark.createDataFrame([(1, "USD"), (2, "BRL")], load.STAR_SCHEMAS["divisa_dim"]).write.parquet(
+        os.path.join(scratch, "warehouse", "divisa_dim"))
+    load.full_load(spark, land(spark, ("payments/a.csv", 70, dt.datetime(2024, 1, 1), [1])).withColumn(
+        "line", F.regexp_replace("line", "BRL", "UYP")), scratch)
+    members = spark.read.parquet(os.path.join(scratch, "warehouse", "divisa_dim")).orderBy("id_currency").collect()
+    assert [tuple(r) for r in members] == [(1, "USD"), (2, "BRL"), (3, "UYP")]
+
+
+def test_a_backlog_is_loaded_day_by_day(spark, scratch):
+    day = lambda d, hour: dt.datetime(2024, 1, d, hour)
+    landed = land(spark, ("payments/a.csv", 70, day(2, 0), [1, 2]), ("payments/b.csv", 70, day(2, 23), [2, 3]),
+                  ("refunds/c.csv", 9, day(3, 5), [9]), ("payments/d.csv", 60, day(5, 1), [3, 4, 4, 5]))
+    got = load.load_by_day(landed, scratch).collect()
+    assert [tuple(r) for r in got] == [
+        (dt.date(2024, 1, 2), 2, 4, 3, 0, True), (dt.date(2024, 1, 3), 0, 0, 0, 0, False),
+        (dt.date(2024, 1, 5), 1, 4, 2, 0, True)]
+    # The second load does not open what the first one staged.
+    own = runs.read_staged(spark, scratch, PAYMENTS, since=2)
+    assert "batch_id=1" not in str([r.f for r in own.select(F.input_file_name().alias("f")).distinct().collect()])
+    assert "PartitionFilters: [isnotnull(batch_id" in own._jdf.queryExecution().executedPlan().toString()
+    assert runs.read_staged(spark, scratch, CHARGEBACKS).count() == 0
