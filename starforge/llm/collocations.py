@@ -7,12 +7,13 @@ frequent, so three passes over the texts narrow the search without losing any:
 
 1. Words are counted under a short hash. Words that share a hash are counted
    together, which can only let a rare word through.
-2. Pairs of the remaining words are counted in the same way.
-3. Each shard of texts, reduced to its runs of remaining pairs, becomes a bidirectional
+2. Each shard of texts, reduced to its runs of remaining words, becomes a bidirectional
    FM-index over word numbers. Starting from single words, the intervals of all
    phrases are extended by one word at a time, to the right and to the left in turn.
-   An interval's length is the phrase's count. Counts are added up over the shards
-   by the phrase itself, and only now is decided what is frequent.
+   An interval's length is the phrase's count. Most phrases are rare, so these counts
+   are added up over the shards under short hashes as well, in packed form.
+3. The same index, over what then remains, gives the frequent phrases by name. Their
+   counts are added up over the shards, and only now is decided what is frequent.
 
 What remains reaches the next pass as a bitmap, whose size follows the number of keys
 up to a limit; a fuller one lets more rare phrases through to the final counts and
@@ -28,6 +29,7 @@ result. Only the two named columns are read, so further columns can have any nam
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -44,6 +46,8 @@ from starforge.sources.tables import read_table
 
 # Bytes of text in a shard.
 SHARD_BYTES = 6 << 20
+# Bits of the hashes under which words and phrases are first counted.
+KEY_BITS = 40
 # Largest bitmap of frequent keys, in bits.
 MAX_BITMAP_BITS = 1 << 30
 
@@ -114,21 +118,60 @@ def map_shards(docs: DataFrame, text_col: str, lang_col: str, schema: str,
 
 
 def short_hash(keys: np.ndarray) -> np.ndarray:
-    """40 bits of a hash: enough to tell most pairs of words apart, and no more
-    bytes to shuffle than that takes."""
-    return keys >> np.uint64(24)
+    """``KEY_BITS`` of a hash: enough to tell most phrases apart, and no more bytes to
+    shuffle than that takes."""
+    return keys >> np.uint64(64 - KEY_BITS)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Numbers below 2^32, compressed; small ones take little room."""
+    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return pa.compress(np.ascontiguousarray(planes), "zstd", asbytes=True)
+
+
+def unpack(data: bytes, n: int) -> np.ndarray:
+    """The ``n`` numbers that :func:`pack` compressed."""
+    planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.uint64)
 
 
 def perhaps_frequent(docs: DataFrame, keys_of: Callable[[Shard], tuple[np.ndarray, np.ndarray]], min_count: int,
                      text_col: str, lang_col: str, **options) -> np.ndarray:
-    """Bitmap of the keys that add up to ``min_count`` or more over all shards.
-    ``keys_of`` gives the distinct keys of a shard and how often each occurs."""
-    def count(shard: Shard) -> Iterator[pa.RecordBatch]:
-        keys, n = keys_of(shard)
-        yield pa.RecordBatch.from_arrays([pa.array(words.signed(keys)), pa.array(n)], names=["key", "n"])
+    """Bitmap of the short hashes that add up to ``min_count`` or more over all shards.
+    ``keys_of`` gives the hashes in a shard and how often each occurs.
 
-    keys = materialize(map_shards(docs, text_col, lang_col, "key long, n long", count, **options)
-                       .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key"))
+    Hashes are dealt by their first bits into twice as many parts as the session has
+    shuffle partitions, and each part travels sorted, as packed differences.
+    """
+    spark = docs.sparkSession
+    part_bits = max(8, (2 * int(spark.conf.get("spark.sql.shuffle.partitions")) - 1).bit_length())
+    low_bits = np.uint64(KEY_BITS - part_bits)
+
+    def deal(shard: Shard) -> Iterator[pa.RecordBatch]:
+        keys, n = keys_of(shard)
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        bounds = np.searchsorted(keys, np.arange((1 << part_bits) + 1, dtype=np.uint64) << low_bits)
+        rows = [(part, end - start, pack(np.diff(keys[start:end], prepend=np.uint64(part) << low_bits)),
+                 pack(n[start:end]))
+                for part, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())) if start < end]
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
+            zip(*rows) if rows else [()] * 4, (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
+            names=["part", "size", "steps", "n"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, list] = {}
+        for batch in batches:
+            for row in batch.to_pylist():
+                parts.setdefault(row["part"], []).append(row)
+        for part, rows in parts.items():
+            keys = np.concatenate([np.cumsum(unpack(row["steps"], row["size"])) for row in rows])
+            keys, place = np.unique(keys + (np.uint64(part) << low_bits), return_inverse=True)
+            n = np.bincount(place, np.concatenate([unpack(row["n"], row["size"]) for row in rows]))
+            yield pa.RecordBatch.from_arrays([pa.array(words.signed(keys[n >= min_count]))], names=["key"])
+
+    dealt = map_shards(docs, text_col, lang_col, "part int, size long, steps binary, n binary", deal, **options)
+    keys = materialize(dealt.repartition(1 << part_bits, "part").mapInArrow(add_up, "key long"))
     # About 1 bit in 16 is set, up to the largest size.
     bits = min(max(1 << (16 * keys.count()).bit_length(), 1 << 16), MAX_BITMAP_BITS)
     return key_bitmap(keys, "key", bits)
@@ -139,19 +182,6 @@ def word_keys(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
     return short_hash(shard.keys), np.bincount(shard.numbers, minlength=len(shard.keys))
 
 
-def frequent_pairs(shard: Shard, frequent: np.ndarray,
-                   pairs: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Places in a shard where a pair of words starts that is perhaps frequent, by
-    its words and, where given, by the bitmap of ``pairs``, and the pairs' hashes."""
-    good = perhaps_in(frequent, short_hash(shard.keys))[shard.numbers]
-    at = np.flatnonzero(good[:-1] & good[1:] & (shard.pieces[:-1] == shard.pieces[1:]))
-    keys = short_hash(words.mix(shard.keys[shard.numbers[at]] * np.uint64(3) + shard.keys[shard.numbers[at + 1]]))
-    if pairs is None:
-        return at, keys
-    good = perhaps_in(pairs, keys)
-    return at[good], keys[good]
-
-
 class Phrases(NamedTuple):
     """Phrases of one length: their words' numbers (a column per word), where their
     intervals start in either order of the index, and how often each occurs."""
@@ -220,6 +250,34 @@ def phrases_of(sequence: np.ndarray, max_words: int) -> Iterator[Phrases]:
             yield phrases
 
 
+def joined_hash(keys: np.ndarray, more: np.ndarray) -> np.ndarray:
+    """Hash of phrases that are one word longer."""
+    return words.mix(keys * np.uint64(3) + more)
+
+
+def shard_phrases(shard: Shard, max_words: int, frequent: np.ndarray,
+                  known: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of a shard, one length after the other: the numbers of their words (a
+    column per word), their counts and their short hashes. All words are perhaps
+    frequent by the bitmap, and so are the phrases where that of ``known`` ones is given."""
+    good = perhaps_in(frequent, short_hash(shard.keys))[shard.numbers]
+    at = np.flatnonzero(good[:-1] & good[1:] & (shard.pieces[:-1] == shard.pieces[1:]))
+    if known is not None:
+        pairs = joined_hash(shard.keys[shard.numbers[at]], shard.keys[shard.numbers[at + 1]])
+        at = at[perhaps_in(known, short_hash(pairs))]
+    # A run of pairs that overlap gives its words in order, then a 0.
+    last = np.diff(at, append=-1) != 1
+    sequence = np.zeros(len(at) + 2 * last.sum(), dtype=np.int64)
+    place = np.arange(len(at)) + 2 * (np.cumsum(last) - last)
+    sequence[place] = shard.numbers[at] + 1
+    sequence[place[last] + 1] = shard.numbers[at[last] + 1] + 1
+    for phrases in phrases_of(sequence, max_words):
+        numbers = phrases.words - 1
+        keys = short_hash(reduce(joined_hash, shard.keys[numbers].T))
+        kept = slice(None) if known is None else perhaps_in(known, keys)
+        yield numbers[kept], phrases.counts[kept], keys[kept]
+
+
 def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, text_col: str = "text",
                   lang_col: str = "lang", **options) -> DataFrame:
     """Words and phrases of up to ``max_words`` words that occur ``min_count`` times
@@ -228,9 +286,13 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, text
     context = docs.sparkSession.sparkContext
     columns = text_col, lang_col
     frequent = context.broadcast(perhaps_frequent(docs, word_keys, min_count, *columns, **options))
-    pairs = context.broadcast(perhaps_frequent(
-        docs, lambda shard: np.unique(frequent_pairs(shard, frequent.value)[1], return_counts=True), min_count,
-        *columns, **options))
+
+    def phrase_keys(shard: Shard) -> tuple[np.ndarray, np.ndarray]:
+        found = [(keys, n) for _, n, keys in shard_phrases(shard, max_words, frequent.value)]
+        keys, counts = zip(*found) if found else ([np.zeros(0, np.uint64)], [np.zeros(0, np.int64)])
+        return np.concatenate(keys), np.concatenate(counts)
+
+    known = context.broadcast(perhaps_frequent(docs, phrase_keys, min_count, *columns, **options))
 
     def batch(langs: pa.Array, phrases: pa.Array, size: int, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
@@ -242,20 +304,12 @@ def count_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, text
         lang = shard.langs.dictionary_encode()
         totals = np.bincount(lang.indices.to_numpy(), n, len(lang.dictionary)).astype(np.int64)
         yield batch(lang.dictionary, pa.nulls(len(totals), pa.string()), 0, totals)
-        known = np.flatnonzero(perhaps_in(frequent.value, short_hash(shard.keys)))
-        yield batch(shard.langs.take(pa.array(known)), shard.texts.take(pa.array(known)), 1, n[known])
-
-        at, _ = frequent_pairs(shard, frequent.value, pairs.value)
-        # A run of pairs that overlap gives its words in order, then a 0.
-        last = np.diff(at, append=-1) != 1
-        sequence = np.zeros(len(at) + 2 * last.sum(), dtype=np.int64)
-        place = np.arange(len(at)) + 2 * (np.cumsum(last) - last)
-        sequence[place] = shard.numbers[at] + 1
-        sequence[place[last] + 1] = shard.numbers[at[last] + 1] + 1
-        for phrases in phrases_of(sequence, max_words):
-            own = [shard.texts.take(pa.array(column - 1)) for column in phrases.words.T]
-            yield batch(shard.langs.take(pa.array(phrases.words[:, 0] - 1)),
-                        pc.binary_join_element_wise(*own, pa.scalar(" ", pa.large_string())), len(own), phrases.counts)
+        single = np.flatnonzero(perhaps_in(frequent.value, short_hash(shard.keys)))
+        yield batch(shard.langs.take(pa.array(single)), shard.texts.take(pa.array(single)), 1, n[single])
+        for numbers, n, _ in shard_phrases(shard, max_words, frequent.value, known.value):
+            own = [shard.texts.take(pa.array(column)) for column in numbers.T]
+            yield batch(shard.langs.take(pa.array(numbers[:, 0])),
+                        pc.binary_join_element_wise(*own, pa.scalar(" ", pa.large_string())), len(own), n)
 
     return materialize(map_shards(docs, *columns, "lang string, phrase string, size int, n long", count, **options)
                        .groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
