@@ -48,6 +48,11 @@ def compact_date_with_sentinel(c: Column | str, zero_value: int = DEBIT_SENTINEL
     return compact_date(F.when(v == 0, F.lit(zero_value).cast("long")).otherwise(v))
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC day of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(time)) / 86400).cast("int"))
+
+
 def calendar_parts(fecha: Column | str) -> dict[str, Column]:
     """Year, month and day of a date as BIGINT, the types of the time dimension."""
     f = _col(fecha)

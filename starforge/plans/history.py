@@ -28,15 +28,17 @@ def payment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _VERSION = PAYMENTS.names[1:]
 _SAME = " AND ".join(f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in _VERSION)
-PAYMENT_HISTORY_SQL = WAREHOUSE_ROWS_SQL + f""",
+HISTORY_ROWS_SQL = WAREHOUSE_ROWS_SQL + f""",
 held AS (
   SELECT * FROM pay_checked WHERE reason IS NULL
   QUALIFY row_number() OVER (PARTITION BY payment_id, file_modified ORDER BY source_file DESC,
                              {", ".join(f"{c} DESC NULLS LAST" for c in _VERSION)}) = 1),
 marked AS (
   SELECT *, row_number() OVER w > 1 AND {_SAME} AS unchanged FROM held
-  WINDOW w AS (PARTITION BY payment_id ORDER BY file_modified))
-SELECT {", ".join(PAYMENTS.names)}, file_modified AS valid_from,
-       lead(file_modified) OVER (PARTITION BY payment_id ORDER BY file_modified) AS valid_to
-FROM marked WHERE NOT unchanged
+  WINDOW w AS (PARTITION BY payment_id ORDER BY file_modified)),
+history AS (
+  SELECT {", ".join(PAYMENTS.names)}, file_modified AS valid_from,
+         lead(file_modified) OVER (PARTITION BY payment_id ORDER BY file_modified) AS valid_to
+  FROM marked WHERE NOT unchanged)
 """
+PAYMENT_HISTORY_SQL = HISTORY_ROWS_SQL + "SELECT * FROM history"
