@@ -15,17 +15,17 @@ over, so work is narrowed in steps, each of which keeps every repeated window:
    short pieces. Equal pieces are merged within each batch before they are
    shuffled by anchor, so a passage that a third of all documents share does not
    arrive a third of all documents at a time.
-3. Each task then holds a shard of the anchors. It confirms which windows recur,
-   compiles them into an Aho-Corasick automaton over words (each distinct word is
-   one symbol, compared whole), and streams its pieces through it, which finds
-   every occurrence along with the smallest document id that has the window.
+3. Each task then holds a shard of the anchors. Hashes tell which windows may recur.
+   The task confirms these whole, compiles them into an Aho-Corasick automaton over
+   words (each distinct word is one symbol), and streams its pieces through it, which
+   finds every occurrence along with the smallest document id that has the window.
 4. These findings are joined to the places where each piece occurs, and the
    covered words are taken out of their documents.
 
-A shard's automata are built for a bounded block of pieces at a time. Only the
-distinct windows around one single anchor are ever kept beyond a block. Anchors
-with more than two blocks of pieces do not go to a shard: their windows are
-shuffled one by one, by their words, so no task needs all pieces of an anchor.
+A shard's automata are built for a bounded block of pieces at a time, and nothing
+is kept beyond a block. Anchors with more than two blocks of pieces do not go to a
+shard: their windows are shuffled one by one, by their words, so no task needs all
+pieces of an anchor.
 
 NULL texts have no words. A NULL id counts as larger than all others. Rows that
 agree in id and text are one document; rows with equal ids and different texts
@@ -35,22 +35,23 @@ never remove each other's words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm.sketch import key_bitmap, key_bitmaps, perhaps_in
 from starforge.llm.tables import WORD_PATTERN, list_array, row_key, small_batches
-from starforge.llm.words import (TextGroup, Words, find_words, ngram_hashes, run_hashes, run_starts, signed,
+from starforge.llm.words import (TextGroup, Words, find_words, mix, ngram_hashes, run_hashes, run_starts, signed,
                                  text_groups)
 from starforge.session import materialize
 from starforge.sources.tables import read_table
 
 _LAST = 2**63 - 1
-_BLOCK_PIECES = 20_000
+# A block has fewer words than there are characters to stand for them.
+_BLOCK_PIECES = 18_000
 
 
 def _anchors(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +68,15 @@ def _anchors(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _runs(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: row, anchor, first word, windows."""
+    """Runs of neighbouring windows with one anchor: row, anchor, first word, windows.
+    Where an anchor repeats at once, its run is cut, which bounds the words of a piece."""
     starts, anchors = _anchors(words, window, gram)
     new = np.ones(len(starts), dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
+    place = np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
+    new |= place % (window - gram + 1) == 0
+    first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(starts)))
     rows = np.searchsorted(words.bounds, starts[first], side="right") - 1
     # Starts of neighbouring rows are window - 1 words apart, so no run crosses rows.
@@ -192,72 +197,84 @@ def _window_sources(pieces: DataFrame, window: int) -> DataFrame:
             .where(F.array_min("sources") < _LAST))
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces sorted by anchor, in blocks that never part those of one anchor. No
+    anchor has more than two blocks of pieces, so a block stays below four."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        for start in range(0, len(batch), _BLOCK_PIECES):
+            held.append(batch.slice(start, _BLOCK_PIECES))
+            if sum(map(len, held)) < _BLOCK_PIECES:
+                continue
+            rows = pa.concat_batches(held)
+            anchors = rows.column("anchor").to_numpy()
+            end = int(np.searchsorted(anchors, anchors[-1]))
+            if end:
+                yield rows.slice(0, end)
+            held = [rows.slice(end)]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _as_characters(pieces: pa.Array) -> tuple[str, np.ndarray, np.ndarray]:
+    """All pieces as one string with a character for each distinct word and one
+    after each piece; also the characters' numbers, and where each piece begins."""
+    words = pc.split_pattern(pieces, " ")
+    sizes = pc.list_value_length(words).to_numpy()
+    symbols = words.flatten().dictionary_encode().indices.to_numpy().astype(np.uint32) + np.uint32(2)
+    symbols[symbols >= 0xD800] += np.uint32(0x800)  # surrogates are no characters
+    bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+    out = np.ones(int(bounds[-1]), dtype=np.uint32)
+    out[np.arange(len(symbols)) + np.repeat(np.arange(len(sizes)), sizes)] = symbols
+    return out.astype("<u4").tobytes().decode("utf-32-le"), out, bounds
+
+
 def _locate(window: int):
     """For each distinct piece of a shard, sorted by anchor and document id: per
     window, the smallest id of a document that has it (the largest long where
-    only this one does)."""
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        """Pieces of whole anchors; an anchor with more than a block is split."""
-        block: list[tuple] = []
-        rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in
-                                                            ("anchor", "piece", "id", "last", "words"))))
-        for _, own in groupby(rows, key=lambda row: row[0]):
-            for row in own:
-                block.append(row)
-                if len(block) >= 2 * _BLOCK_PIECES:
-                    yield block
-                    block = []
-            if len(block) >= _BLOCK_PIECES:
-                yield block
-                block = []
-        if block:
-            yield block
+    only this one does). Pieces without a recurring window are left out."""
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
-        symbols: dict[str, str] = {}
-        first: dict[str, int] = {}
-        done: dict[int, int] = {}  # windows with a source, per piece
-        anchor = None
-        for block in blocks(batches):
-            if block[0][0] != anchor:  # nothing of the last block is needed any more
-                symbols, first, done = {}, {}, {}
-            anchor = block[-1][0]
+        for block in _whole_anchors(batches):
+            if not len(block):
+                continue
+            text, symbols, bounds = _as_characters(block.column("words"))
+            counts = np.diff(bounds) - window  # windows per piece, at least one
+            piece = np.repeat(np.arange(len(block)), counts)
+            firsts = np.concatenate([[0], np.cumsum(counts)])
+            starts = bounds[piece] + np.arange(len(piece)) - firsts[piece]
+            low, high = (block.column(c).to_numpy()[piece] for c in ("id", "last"))
+
+            # Hashes leave out nearly all windows of one document; the others are compared whole.
+            hashes = ngram_hashes(mix(symbols.astype(np.uint64)), window)[starts]
+            order = np.argsort(hashes, kind="stable")
+            new = np.flatnonzero(np.append(True, hashes[order][1:] != hashes[order][:-1]))
+            several = np.minimum.reduceat(low[order], new) < np.maximum.reduceat(high[order], new)
+            likely = np.sort(order[np.repeat(several, np.diff(np.append(new, len(order))))])
+            first: dict[str, int] = {}
             recurring = set()
-            texts = []
-            for _, _, doc, last, text in block:
-                # Surrogates are no characters, so they are left out of the symbols.
-                coded = "".join([symbols.get(w) or symbols.setdefault(
-                    w, chr(len(symbols) + 1 if len(symbols) < 0xD7FF else len(symbols) + 0x801))
-                    for w in text.split(" ")])
-                texts.append(coded)
-                for i in range(len(coded) - window + 1):
-                    own = coded[i:i + window]
-                    if first.setdefault(own, doc) != last:
-                        recurring.add(own)
+            for start, doc, last in zip(starts[likely].tolist(), low[likely].tolist(), high[likely].tolist()):
+                own = text[start:start + window]
+                if first.setdefault(own, doc) != last:
+                    recurring.add(own)
             if not recurring:
                 continue
+
             automaton = ahocorasick.Automaton()
             for own in recurring:
                 automaton.add_word(own, first[own])
             automaton.make_automaton()
-            out: list[tuple[int, int, list[int]]] = []
-            for (own_anchor, piece, _, _, _), coded in zip(block, texts):
-                if done.get(piece) == len(coded) - window + 1:
-                    continue
-                found = [_LAST] * (len(coded) - window + 1)
-                for end, source in automaton.iter(coded):
-                    found[end - window + 1] = source
-                # A later block may find more windows of a piece; it then comes again.
-                known = len(found) - found.count(_LAST)
-                if known > done.get(piece, 0):
-                    done[piece] = known
-                    out.append((own_anchor, piece, found))
+            found = np.fromiter(automaton.iter(text), dtype=[("end", np.int64), ("source", np.int64)])
+            sources = np.full(len(text), _LAST)
+            sources[found["end"] - window + 1] = found["source"]
+            sources = sources[starts]
+            hit = np.minimum.reduceat(sources, firsts[:-1]) < _LAST
             yield pa.RecordBatch.from_arrays(
-                [pa.array([o[0] for o in out], pa.int64()), pa.array([o[1] for o in out], pa.int64()),
-                 pa.array([o[2] for o in out], pa.list_(pa.int64()))], names=["anchor", "piece", "sources"])
+                [block.column("anchor").filter(pa.array(hit)), block.column("piece").filter(pa.array(hit)),
+                 list_array(sources[np.repeat(hit, counts)], np.concatenate([[0], np.cumsum(counts[hit])]))],
+                names=["anchor", "piece", "sources"])
 
     return locate
 
