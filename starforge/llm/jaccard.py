@@ -284,19 +284,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where("groups > 1").select("gram", "main"))
     placed = materialize(placed.join(main, "gram")).join(sizes.select("key", "parity"), "key")
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
-    enough = _enough(percent, F.col("x.size"), F.col("y.size"))
+    # Two sets with enough in common share an n-gram from which on both still have
+    # enough; n-grams that come later in either set join nothing.
+    left = F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))
     rest = (x.join(y, F.expr("x.gram = y.gram and x.component != y.component and "
-                             "(y.component = y.main or x.key < y.key)"))
-            .where(F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
-            .where(_alike(percent, "x.parity", "y.parity", "x.size", "y.size"))
-            .groupBy(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common"), F.max(enough).alias("enough"),
-                 F.max(F.greatest("x.size", "y.size")).alias("size"),
-                 F.max(F.least(F.col("x.size") - F.col("x.at"), F.col("y.size") - F.col("y.at"))).alias("left"))
-            # From their first common n-gram on, both sets must still have enough.
-            .where("left >= enough")
-            # Of the n-grams behind its prefix, a set can share no more than it has.
-            .where(F.col("common") + F.ceil(F.col("size") * percent / 100) - 1 >= F.col("enough")).select("a", "b")
+                             "(y.component = y.main or x.key < y.key)")
+                   & (F.least("x.size", "y.size") * 100 >= F.greatest("x.size", "y.size") * percent)
+                   & (left >= _enough(percent, F.col("x.size"), F.col("y.size")))
+                   & _alike(percent, "x.parity", "y.parity", "x.size", "y.size"))
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
     links = links.unionByName(verified(rest))
     groups = connected_components(links)
