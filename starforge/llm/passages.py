@@ -22,10 +22,9 @@ over, so work is narrowed in steps, each of which keeps every repeated window:
 4. These findings are joined to the places where each piece occurs, and the
    covered words are taken out of their documents.
 
-A shard's automata are built for a bounded block of pieces at a time, and nothing
-is kept beyond a block. Anchors with more than two blocks of pieces do not go to a
-shard: their windows are shuffled one by one, by their words, so no task needs all
-pieces of an anchor.
+A shard builds one automaton for a small block of anchors at a time, and keeps nothing
+beyond a block. Very common anchors do not go to a shard: their windows are shuffled
+one by one, by their words, so no task needs all pieces of an anchor.
 
 NULL texts have no words. A NULL id counts as larger than all others. Rows that
 agree in id and text are one document; rows with equal ids and different texts
@@ -50,8 +49,10 @@ from starforge.session import materialize
 from starforge.sources.tables import read_table
 
 _LAST = 2**63 - 1
-# A block has fewer words than there are characters to stand for them.
-_BLOCK_PIECES = 18_000
+# Anchors with over twice as many pieces have their windows dealt one by one.
+_BLOCK_PIECES = 20_000
+# Pieces for one automaton: its first step searches all first words, so small ones are faster.
+_AUTOMATON_PIECES = 1_000
 
 
 def _anchors(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +69,11 @@ def _anchors(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _runs(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring windows with one anchor: row, anchor, first word, windows.
-    Where an anchor repeats at once, its run is cut, which bounds the words of a piece."""
+    """Runs of neighbouring windows with one anchor: row, anchor, first word, windows."""
     starts, anchors = _anchors(words, window, gram)
     new = np.ones(len(starts), dtype=bool)
     new[1:] = (anchors[1:] != anchors[:-1]) | (starts[1:] != starts[:-1] + 1)
     first = np.flatnonzero(new)
-    place = np.arange(len(starts)) - np.repeat(first, np.diff(np.append(first, len(starts))))
-    new |= place % (window - gram + 1) == 0
-    first = np.flatnonzero(new)
     sizes = np.diff(np.append(first, len(starts)))
     rows = np.searchsorted(words.bounds, starts[first], side="right") - 1
     # Starts of neighbouring rows are window - 1 words apart, so no run crosses rows.
@@ -198,13 +195,13 @@ def _window_sources(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces sorted by anchor, in blocks that never part those of one anchor. No
-    anchor has more than two blocks of pieces, so a block stays below four."""
+    """Pieces sorted by anchor, in small blocks that never part those of one
+    anchor; anchors with very many pieces are not dealt to shards at all."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        for start in range(0, len(batch), _BLOCK_PIECES):
-            held.append(batch.slice(start, _BLOCK_PIECES))
-            if sum(map(len, held)) < _BLOCK_PIECES:
+        for start in range(0, len(batch), _AUTOMATON_PIECES):
+            held.append(batch.slice(start, _AUTOMATON_PIECES))
+            if sum(map(len, held)) < _AUTOMATON_PIECES:
                 continue
             rows = pa.concat_batches(held)
             anchors = rows.column("anchor").to_numpy()
