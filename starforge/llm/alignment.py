@@ -49,7 +49,9 @@ from starforge.sources.tables import read_table
 # space stays with its word, as there is nothing after it to encode.
 _CUT = re.compile(r"(?<=\S) (?!\Z)")
 # A task forgets its words when it knows more than this.
-_KNOWN_WORDS = 1 << 17
+_KNOWN_WORDS = 1 << 16
+# Bytes of text that are aligned at a time.
+_ALIGNED_BYTES = 1 << 17
 # Words of one text that are hashed at a time.
 _HASHED_WORDS = 1 << 16
 # Rows whose links are counted or scored at a time.
@@ -188,7 +190,7 @@ def align_texts(docs: DataFrame, ranks: dict[bytes, int], pieces: bytes, id_col:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Words(*shared.value)
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, _ALIGNED_BYTES):
             words = [_CUT.split(text) if text else [] for text in batch.column(text_col).to_pylist()]
             if len(known.number) > _KNOWN_WORDS:
                 known.forget()
