@@ -1,5 +1,6 @@
 """Operators made of column expressions: URLs, chats, surrogates, source mixes."""
 
+import math
 import re
 
 from starforge.llm import chat, mixing, pii, urls
@@ -75,3 +76,31 @@ def test_sources_meet_their_targets(spark):
     targets = got.groupby(got.source.fillna("-")).agg(target=("target", "first"), total=("source_size", "first"))
     assert abs(targets.target - taken).max() <= 3
     assert (targets.target <= 3 * targets.total + 1e-6).all() and targets.target["small"] == 180
+
+
+def test_rates_equal_those_of_a_plain_solver(spark):
+    # Made-up sizes; the targets ask for less, more, all repeats and nothing.
+    cells = {1: [(1, 5), (7, 40), (300, 2)], 2: [(2, 9), (50, 3), (90, 1)], 3: [(4, 2)], 4: [(6, 1), (9, 1)]}
+    shares = {1: 0.3, 2: 2.6, 3: 3.0, 4: 0.0}
+    targets = {place: shares[place] * sum(size * n for size, n in own) for place, own in cells.items()}
+    got = mixing.balanced_tilts(
+        spark.createDataFrame([(p, s, n) for p, own in cells.items() for s, n in own], "place long, size long, n long"),
+        spark.createDataFrame(list(targets.items()), "place long, target double"), 3)
+    got = {r.place: r.tilt for r in got.collect()}
+    assert got[3] == math.inf and got[4] == -math.inf
+    for place in (1, 2):
+        low, high = -10.0, 10.0
+        for _ in range(200):  # plain bisection
+            tilt = (low + high) / 2
+            taken = sum(n * s * math.exp(min(tilt * s, math.log(3))) for s, n in cells[place])
+            low, high = (tilt, high) if taken < targets[place] else (low, tilt)
+        assert abs(got[place] - tilt) < 1e-5 * abs(tilt)
+
+
+def test_mix_of_empty_tables_repeated_rows_and_clashing_columns(spark):
+    schema = "doc_id long, source string, text string, size string, target string, place int, tilt int"
+    assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
+    rows = [(1, "a", "one two", "x", "y", 1, 1)] * 2 + [(2, "b", None, "x", "y", 1, 1), (None, None, "three", "x", "y", 1, 1)]
+    got = mixing.mix(spark.createDataFrame(rows, schema)).collect()
+    assert sorted(r["size"] for r in got) == [0, 1, 2, 2]
+    assert len({r.copies for r in got if r.doc_id == 1}) == 1 and {r.place for r in got} == {1}
