@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starforge.llm.sketch import key_bitmap, perhaps_in
-from starforge.llm.tables import row_key
+from starforge.llm.tables import free_name, row_key
 from starforge.llm.words import TextGroup, hash_ranges, ngram_hashes, run_starts, signed, text_groups
 from starforge.sources.tables import read_table
 
@@ -97,18 +97,19 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
              .where("low != high").select("bytes", "low"))
     dropped = (places.join(first, "bytes")
                .where((F.col("key") != F.col("low.key")) | (F.col("no") - F.col("low.no") >= min_lines))
-               .groupBy("key").agg(F.collect_set("no").alias("_dropped")))
+               .groupBy("key").agg(F.collect_set("no").alias("dropped")))
 
     schema = T.StructType([f for f in docs.schema.fields if f.name != "n_removed_lines"]
                           + [T.StructField("n_removed_lines", T.LongType())])
     names = schema.fieldNames()[:-1]
+    key, gone_lines = free_name("_key", names), free_name("_dropped", names)
 
     def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             column = batch.column(text_col)
             kept, removed = [], []
             for group in text_groups(column):
-                gone = batch.column("_dropped").slice(group.first, len(group.offsets) - 1)
+                gone = batch.column(gone_lines).slice(group.first, len(group.offsets) - 1)
                 if gone.null_count == len(gone):
                     kept.append(column.slice(group.first, len(gone)))
                     removed.extend([0] * len(gone))
@@ -131,8 +132,8 @@ def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: st
             columns[text_col] = pa.concat_arrays(kept) if kept else column
             yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(removed, pa.int64())], names=schema.fieldNames())
 
-    return (docs.select(*names, row_key(id_col, text_col).alias("_key"))
-            .join(dropped.withColumnRenamed("key", "_key"), "_key", "left").drop("_key").mapInArrow(rebuild, schema))
+    return (docs.select(*names, row_key(id_col, text_col).alias(key))
+            .join(dropped.select(F.col("key").alias(key), F.col("dropped").alias(gone_lines)), key, "left").drop(key).mapInArrow(rebuild, schema))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

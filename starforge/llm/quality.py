@@ -9,13 +9,16 @@ text that is far from every language, such as shouted text, tables of cells,
 symbol noise or word salad, is rejected. Short texts have noisy histograms, so
 each comparison has a minimum length below which it decides nothing.
 
-The references come from the corpus: every document labelled with a known
-language that meets the hard limits adds its shares. Only these few histograms
-reach the Spark driver.
-
-NULL and empty texts have no words, so they fail. NULL or unknown languages are
-fine, as each document is compared with all references and the nearest counts.
-Every row gets its own verdict, repeated rows the same one.
+The references come from the corpus: every document with a language label that
+meets the hard limits adds its shares to that language's. Only these few histograms
+reach the Spark driver. A document is compared with all references, and the nearest
+counts, so a wrong label does no harm. But a comparison decides nothing for a label
+that has no reference for it, because its documents are too few or its common words
+are not listed, nor for documents without a label: clean texts in a rare language stay.
+
+NULL and empty texts have no words, so they fail. Every row gets its own verdict,
+repeated rows the same one. An empty table gives an empty result. Columns named like
+a result are replaced by it.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starforge.llm.tables import list_array
 from starforge.llm.words import _IS_WORD, find_words, hash_ranges, mix, ngram_hashes, run_starts, text_groups
@@ -81,9 +85,11 @@ def measure(docs: DataFrame, text_col: str = "text", window: int = 5,
     ``n_repeat_words``, words in windows of ``window`` words that the text holds
     more than once; ``char_counts`` per character class; ``common_counts``, the
     occurrences of each common word, language after language."""
-    keep = [c for c in docs.columns if c != text_col]
-    added = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-             "char_counts array<int>, common_counts array<int>")
+    added = StructType.fromDDL("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+                               "char_counts array<int>, common_counts array<int>")
+    kept = [f for f in docs.schema if f.name not in (text_col, *added.names)]
+    keep = [f.name for f in kept]
+    docs = docs.select(text_col, *keep)
     listed = " ".join(common_words.values()).split()
 
     def batch_measures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +141,9 @@ def measure(docs: DataFrame, text_col: str = "text", window: int = 5,
                     pa.array(_sums(covered, words.bounds)),
                     list_array(chars.astype(np.int32).ravel(), np.arange(rows + 1) * _CLASSES),
                     list_array(common.astype(np.int32).ravel(), np.arange(rows + 1) * len(listed)),
-                ], names=[*keep, *(c.split()[0] for c in added.split(", "))])
+                ], names=[*keep, *added.names])
 
-    kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
-    return docs.mapInArrow(batch_measures, f"{kept}, {added}" if keep else added)
+    return docs.mapInArrow(batch_measures, StructType([*kept, *added]))
 
 
 def base_failed(min_words: int = 10, max_repeat_percent: int = 20):
@@ -165,14 +170,16 @@ def jensen_shannon(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def language_references(measured: DataFrame, languages: list[str], min_words: int,
-                        lang_col: str = "lang") -> dict[str, tuple[np.ndarray, np.ndarray]]:
-    """Mean character and common-word shares of each language's documents that
-    meet the hard limits and have ``min_words`` words; one that has none is
+                        lang_col: str = "lang", min_documents: int = 20,
+                        ) -> dict[str, tuple[np.ndarray, np.ndarray | None]]:
+    """Mean character shares of each label's documents that meet the hard limits and
+    have ``min_words`` words, and mean common-word shares for the ``languages`` whose
+    words were counted. Labels with fewer than ``min_documents`` such documents are
     left out."""
     size = F.size("common_counts") / len(languages)
-    usable = measured.where(~base_failed() & (F.col("n_words") >= min_words) & F.col(lang_col).isin(languages))
-    own = F.slice("common_counts", (F.array_position(F.array(*map(F.lit, languages)), F.col(lang_col)) - 1)
-                  .cast("int") * size.cast("int") + 1, size.cast("int"))
+    usable = measured.where(~base_failed() & (F.col("n_words") >= min_words) & F.col(lang_col).isNotNull())
+    own = F.when(F.col(lang_col).isin(languages), F.slice("common_counts", (F.array_position(F.array(*map(F.lit, languages)), F.col(lang_col)) - 1)
+                  .cast("int") * size.cast("int") + 1, size.cast("int")))
     n_chars = F.aggregate("char_counts", F.lit(0), lambda a, x: a + x)
     shares = usable.select(
         lang_col, F.transform("char_counts", lambda x: x / n_chars).alias("chars"),
@@ -180,24 +187,31 @@ def language_references(measured: DataFrame, languages: list[str], min_words: in
     width = len(COMMON_WORDS["en"].split())
     found = shares.groupBy(lang_col).agg(
         *(F.avg(F.get("chars", F.lit(i))).alias(f"c{i}") for i in range(_CLASSES)),
-        *(F.avg(F.get("words", F.lit(i))).alias(f"w{i}") for i in range(width))).collect()
+        *(F.avg(F.get("words", F.lit(i))).alias(f"w{i}") for i in range(width)),
+        F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_documents).collect()
     out = {}
     for row in found:
         chars = np.array([row[f"c{i}"] for i in range(_CLASSES)])
-        words = np.array([row[f"w{i}"] or 0 for i in range(width)])
-        out[row[lang_col]] = (chars, np.append(words, max(0.0, 1 - words.sum())))
+        words = None
+        if row[lang_col] in languages:
+            words = np.array([row[f"w{i}"] for i in range(width)])
+            words = np.append(words, max(0.0, 1 - words.sum()))
+        out[row[lang_col]] = (chars, words)
     return out
 
 
 def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_char_distance: float = 0.2,
-          max_word_distance: float = 0.3, min_chars: int = 200, min_words: int = 50) -> DataFrame:
+          max_word_distance: float = 0.3, min_chars: int = 200, min_words: int = 50,
+          min_documents: int = 20) -> DataFrame:
     """:func:`measure`, with the distances to the nearest language and verdicts:
     ``base_failed`` for the hard limits, ``kept`` for both."""
     measured = materialize(measure(docs, text_col))
     languages = list(COMMON_WORDS)
-    references = language_references(measured, languages, min_words, lang_col)
+    references = language_references(measured, languages, min_words, lang_col, min_documents)
     width = len(COMMON_WORDS["en"].split())
-    keep = [c for c in measured.columns if c not in ("char_counts", "common_counts")]
+    added = StructType.fromDDL("char_distance double, word_distance double")
+    kept = [f for f in measured.schema if f.name not in ("char_counts", "common_counts", *added.names)]
+    keep = [f.name for f in kept]
 
     def distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,19 +220,21 @@ def judge(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", max_c
             common = batch.column("common_counts").flatten().to_numpy().reshape(n, len(languages), width)
             n_words = batch.column("n_words").to_numpy()
             by_chars, by_words = np.ones(n), np.ones(n)
-            for i, lang in enumerate(languages):
-                if lang in references:
-                    char_reference, word_reference = references[lang]
-                    by_chars = np.minimum(by_chars, jensen_shannon(_shares(chars), char_reference))
-                    by_words = np.minimum(by_words, jensen_shannon(_shares(common[:, i], n_words), word_reference))
-            by_chars[(chars.sum(axis=1) < min_chars) | (not references)] = 0
-            by_words[(n_words < min_words) | (not references)] = 0
+            for lang, (char_reference, word_reference) in references.items():
+                by_chars = np.minimum(by_chars, jensen_shannon(_shares(chars), char_reference))
+                if word_reference is not None:
+                    shares = _shares(common[:, languages.index(lang)], n_words)
+                    by_words = np.minimum(by_words, jensen_shannon(shares, word_reference))
+            labels = batch.column(lang_col).to_pylist()
+            known = np.array([label in references for label in labels], dtype=bool)
+            listed = np.array([label in references and label in languages for label in labels], dtype=bool)
+            by_chars[(chars.sum(axis=1) < min_chars) | ~known] = 0
+            by_words[(n_words < min_words) | ~listed] = 0
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in keep), pa.array(by_chars), pa.array(by_words)],
                 names=[*keep, "char_distance", "word_distance"])
 
-    kept = ", ".join(f"`{c}` {measured.schema[c].dataType.simpleString()}" for c in keep)
-    return (measured.mapInArrow(distances, f"{kept}, char_distance double, word_distance double")
+    return (measured.mapInArrow(distances, StructType([*kept, *added]))
             .withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (F.col("char_distance") <= max_char_distance)
                         & (F.col("word_distance") <= max_word_distance)))

@@ -19,6 +19,14 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def free_name(name: str, columns: list[str]) -> str:
+    """``name`` with as many underscores before it as tell it from all columns."""
+    taken = {c.lower() for c in columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: str,
                   limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of a text column;

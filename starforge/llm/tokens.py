@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starforge.llm.tables import list_array, small_batches
+from starforge.llm.tables import free_name, list_array, small_batches
 from starforge.sources.tables import read_table
 
 # Split pattern of the rank files of the GPT-2 family.
@@ -71,8 +71,9 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     short = docs.where(~is_long).mapInArrow(encode_batches, schema)
 
     # Long texts: each distinct one is encoded once, its pieces in parallel.
-    long = docs.where(is_long).withColumn("_key", F.sha2(text_col, 256))
-    texts = long.select("_key", F.col(text_col).alias("_text")).dropDuplicates(["_key"])
+    key = free_name("_key", docs.columns)
+    long = docs.where(is_long).withColumn(key, F.sha2(text_col, 256))
+    texts = long.select(F.col(key).alias("_key"), F.col(text_col).alias("_text")).dropDuplicates(["_key"])
     pieces = _pieces(texts, pattern, chunk_chars, overlap_chars)
     piece_schema = "_key string, _no int, _text string, _ids array<int>"
 
@@ -90,7 +91,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     whole = (pieces.mapInArrow(encode_pieces, piece_schema).groupBy("_key")
              .agg(F.array_sort(F.collect_list(F.struct("_no", "_ids"))).alias("_parts"))
              .select("_key", F.flatten(F.col("_parts._ids")).alias(tokens_col)))
-    return short.unionByName(long.join(whole, "_key").drop("_key"))
+    return short.unionByName(long.join(whole.withColumnRenamed("_key", key), key).drop(key))
 
 
 def _pieces(texts: DataFrame, pattern: str, chunk_chars: int, overlap_chars: int) -> DataFrame:

@@ -210,3 +210,29 @@ def test_empty_tables_and_repeated_rows(spark):
                      fingerprints.edited_fingerprints):
         assert operator(empty).count() == 0, operator
         assert operator(repeated).count() == 4, operator
+
+
+def test_clean_texts_in_rare_or_unlisted_languages_stay(spark):
+    # Made-up sentences. Italian has many documents but no word list, Russian has one document.
+    rng = random.Random(3)
+    speak = lambda words: " ".join(rng.choices(words.split(), k=120))
+    english = quality.COMMON_WORDS["en"] + " house river letter morning garden window market silver"
+    italian = "il gatto dorme sulla sedia mentre fuori piove ancora forte perché oggi siamo rimasti tutti dentro casa nostra"
+    russian = "кошка спит на стуле пока за окном идёт сильный дождь и мы сегодня весь день сидим дома вместе"
+    noise = "QX7 ZZ9 KP3 W88 JJ2 VB5 T04 RR6 MM1 XC0"
+    rows = [(i, speak(english), "en") for i in range(30)] + [(100 + i, speak(italian), "it") for i in range(25)]
+    rows += [(200, speak(russian), "ru"), (201, speak(italian), None), (300, speak(noise), "en"), (301, speak(noise), "it")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    rejected = {r.doc_id for r in quality.judge(df).where("not kept").collect()}
+    assert rejected == {300, 301}
+
+
+def test_columns_named_like_those_inside_operators(spark):
+    ranks = {bytes([i]): i for i in range(256)}
+    df = spark.createDataFrame([(1, "a b\nc d\ne", "en", "k", "d", "n"), (2, "a b\nc d\nf " + "x" * 90, "en", "k", "d", "n")],
+                               "doc_id long, text string, lang string, _key string, _dropped string, n_words string")
+    cleaned = {r.doc_id: r for r in lines.remove_repeated_chunks(df).collect()}
+    assert sum(r.n_removed_lines for r in cleaned.values()) == 2 and {(r._key, r._dropped) for r in cleaned.values()} == {("k", "d")}
+    encoded = tokens.encode(df, ranks, chunk_chars=20, overlap_chars=5).collect()
+    assert all(bytes(r.tokens).decode() == r.text and r._key == "k" for r in encoded)
+    assert {r.n_words for r in quality.judge(df).collect()} == {5, 6}
