@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.llm import jaccard, lines, mixing, quality, tokens
+from starforge.llm.tables import WORD_PATTERN
 from starforge.session import scratch_path
 from starforge.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules accept."""
-    judged = quality.judge(docs.withColumn("_text", F.col("text")), "_text")
-    return judged.where("kept").select(docs.columns)
+    # Inside a struct, no column can clash with those that an operator adds.
+    judged = quality.judge(docs.select("text", "lang", F.struct(*docs.columns).alias("row")))
+    return judged.where("kept").select("row.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -43,8 +45,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.mix(docs).where("copies > 0")
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    copies = mixing.mix(rows, size=F.regexp_count("row.text", F.lit(WORD_PATTERN))).where("copies > 0")
+    return copies.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
