@@ -7,9 +7,10 @@ fingerprints, and a paragraph can be inserted or deleted by adding or
 subtracting its own fingerprint (:func:`combine`) without the rest of the text.
 
 A vector has two parts. The first, 16 lanes modulo 2^64, is uniform and serves
-equality. The second, 128 lanes modulo 2^16, counts the paragraph's runs of three
-words with random signs and serves likeness: the cosine of two such parts
-estimates how much of their word runs two texts share, within about 0.1.
+equality. The second, 256 lanes modulo 2^32, counts the paragraph's runs of three
+words with random signs and serves likeness: the cosine of two such parts estimates
+that of the texts' counts of word runs, within 0.15 for 99 of 100 pairs. Texts made of
+few, often repeated runs may be further off.
 
 NULL is read as an empty text, whose fingerprint is the sum of nothing.
 """
@@ -31,7 +32,7 @@ from starforge.llm.words import find_words, hash_ranges, mix, ngram_hashes, run_
 from starforge.sources.tables import read_table
 
 _EQUAL_LANES = 16
-_LIKE_LANES = 128
+_LIKE_LANES = 256
 _RUN = 3
 _LANE_KEYS = mix(np.arange(1, _EQUAL_LANES + 1, dtype=np.uint64))
 _LOWEST = -(2**63)
@@ -65,9 +66,9 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lane = (runs % np.uint64(_LIKE_LANES)).astype(np.int64)
         sign = 1.0 - 2.0 * (runs >> np.uint64(63)).astype(np.float64)
         totals = np.bincount(owner * _LIKE_LANES + lane, weights=sign, minlength=rows * _LIKE_LANES)
-        like.append(totals.astype(np.int64).astype(np.int16).reshape(rows, _LIKE_LANES))
+        like.append(totals.astype(np.int64).astype(np.int32).reshape(rows, _LIKE_LANES))
     if not equal:
-        return np.zeros((0, _EQUAL_LANES), np.uint64), np.zeros((0, _LIKE_LANES), np.int16)
+        return np.zeros((0, _EQUAL_LANES), np.uint64), np.zeros((0, _LIKE_LANES), np.int32)
     return np.concatenate(equal), np.concatenate(like)
 
 
@@ -78,7 +79,7 @@ def to_text(equal: np.ndarray, like: np.ndarray) -> list[str]:
 
 def from_text(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[:8 * _EQUAL_LANES], np.uint64), np.frombuffer(raw[8 * _EQUAL_LANES:], np.int16)
+    return np.frombuffer(raw[:8 * _EQUAL_LANES], np.uint64), np.frombuffer(raw[8 * _EQUAL_LANES:], np.int32)
 
 
 def combine(fingerprint: str, part: str, delete: bool = False) -> str:

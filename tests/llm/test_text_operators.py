@@ -171,6 +171,30 @@ def test_fingerprints_add_up():
     assert fingerprints.combine(whole, b, delete=True) == a
 
 
+def test_likeness_is_close_to_the_cosine_of_word_runs():
+    import pyarrow as pa
+
+    rng = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(300)]
+    texts = [rng.choices(vocabulary, k=200) for _ in range(100)]
+    edited = [words[:2 * i] + rng.choices(vocabulary, k=200 - 2 * i) for i, words in enumerate(texts)]
+    runs = lambda words: collections.Counter(zip(words, words[1:], words[2:]))
+    length = lambda counts: sum(n * n for n in counts.values()) ** 0.5
+    exact = [sum(n * b[run] for run, n in a.items()) / length(a) / length(b)
+             for a, b in zip(map(runs, texts), map(runs, edited))]
+    found = fingerprints.likeness(*(part for side in (texts, edited) for part in fingerprints.fingerprints(
+        pa.array([" ".join(words) for words in side]))))
+    assert sum(abs(a - b) > 0.15 for a, b in zip(found, exact)) <= 1
+
+
+def test_likeness_of_very_long_repetitive_texts():
+    import pyarrow as pa
+
+    long = " ".join(["a"] * 65_538)  # 2 ** 16 equal runs
+    parts = [fingerprints.fingerprints(pa.array([text])) for text in (long, long[:-10] + " b")]
+    assert fingerprints.likeness(*parts[0], *parts[1])[0] > 0.99
+
+
 def test_repeated_blocks_of_lines_stay_once(docs, rows):
     texts = {i: t for i, t, *_ in rows}
     got = {r.doc_id: r for r in lines.remove_repeated_chunks(docs).collect()}
