@@ -1,45 +1,56 @@
 """Dropping repeated payment ids from the staged payments stream.
 
-State per id is one flag in the checkpointed state store: seen or not. The
-first micro-batch that holds an id emits its first row, by file position
+The first micro-batch that holds an id emits its first row, by file position
 (file_modified, then source_file) and then feed columns (NULL first); later
 rows of the id are dropped. Files arrive oldest first, so the first batch
 holding an id holds its first arrival.
+
+Each batch is dealt by id and cut to the first row of every id, many ids at a
+time. What is left goes through Spark's own deduplication, whose checkpointed
+state holds the ids seen so far and nothing else.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starforge.sources.feeds import PAYMENTS
-from starforge.streaming.staged import read_staged_stream, version_key
-
-OUTPUT_SCHEMA = ", ".join(f"{n} {t}" for n, t in PAYMENTS.columns) + ", source_file string, amount_is_nan boolean"
-_VERSION = [c for c in PAYMENTS.names if c != PAYMENTS.id_column]
-
-
-def _first_arrival(key, batches, state):
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = [row["file_modified"], row["source_file"]] + version_key([row[c] for c in _VERSION])
-            if best is None or k < best[0]:
-                best = (k, row)
-    if best is None:
-        return
-    state.update((True,))
-    row = best[1]
-    amount = row["amount"]
-    row["amount"] = None if amount is None or (isinstance(amount, float) and math.isnan(amount)) else amount
-    yield pd.DataFrame([{c: row[c] for c in PAYMENTS.names + ["source_file", "amount_is_nan"]}])
+from starforge.streaming.staged import read_staged_stream, staged_schema, state_on_disk
+
+_ORDER = [PAYMENTS.id_column, "file_modified", "source_file", *[c for c in PAYMENTS.names if c != PAYMENTS.id_column]]
+# Rows gathered before they are cut to one per id.
+_GATHERED_ROWS = 200_000
+
+
+def _first_rows(rows: pa.Table) -> pa.Table:
+    """The first row of each id."""
+    if not len(rows):
+        return rows
+    order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in _ORDER], null_placement="at_start")
+    ids = rows.column(PAYMENTS.id_column).to_numpy()[order.to_numpy()]
+    return rows.take(order.filter(pa.array(np.append(True, ids[1:] != ids[:-1]))))
+
+
+def _first_arrivals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first row of each id in a partition that holds all rows of its ids."""
+    held: list[pa.RecordBatch] = []
+    n, limit = 0, _GATHERED_ROWS
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n > limit:
+            held = _first_rows(pa.Table.from_batches(held)).to_batches()
+            n = sum(map(len, held))
+            limit = n + max(n, _GATHERED_ROWS)
+    if held:
+        yield from _first_rows(pa.Table.from_batches(held)).to_batches(max_chunksize=10_000)
 
 
 def start_dedupe(spark: SparkSession, payments_dir: str, checkpoint: str, sink_path: str,
@@ -48,14 +59,10 @@ def start_dedupe(spark: SparkSession, payments_dir: str, checkpoint: str, sink_p
     ``sink_path`` by the exactly-once file sink."""
     stream = read_staged_stream(spark, payments_dir, PAYMENTS, max_files_per_trigger)
     firsts = (stream.where(F.col("payment_id").isNotNull())
-              # Ordering reads a NaN amount as missing; the flag brings it back.
-              .withColumn("amount_is_nan", F.isnan("amount"))
-              .withColumn("amount", F.when(~F.isnan("amount"), F.col("amount")))
-              .groupBy("payment_id")
-              .applyInPandasWithState(_first_arrival, OUTPUT_SCHEMA, "seen boolean", "append",
-                                      GroupStateTimeout.NoTimeout)
-              .withColumn("amount", F.when(F.col("amount_is_nan"), F.lit(float("nan"))).otherwise(F.col("amount")))
-              .drop("amount_is_nan"))
-    return (firsts.writeStream.format("parquet").option("path", sink_path)
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start())
+              .repartition("payment_id").mapInArrow(_first_arrivals, staged_schema(PAYMENTS))
+              .dropDuplicates(["payment_id"])
+              .select(*PAYMENTS.names, "source_file"))
+    with state_on_disk(spark):
+        return (firsts.writeStream.format("parquet").option("path", sink_path)
+                .option("checkpointLocation", checkpoint).outputMode("append")
+                .trigger(availableNow=True).start())

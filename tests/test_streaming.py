@@ -3,8 +3,10 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
+
 from starforge.sources.feeds import CHARGEBACKS, PAYMENTS
-from starforge.streaming import ingest, watermark
+from starforge.streaming import dedupe, ingest, watermark
 from starforge.streaming.staged import staged_schema
 
 
@@ -53,3 +55,33 @@ def test_watermark_drops_rows_of_closed_days(spark, scratch):
     got = {r.notification_day: r.chargebacks for r in spark.read.parquet(out).collect()}
     assert got.get(dt.date(2024, 1, 5)) == 1
     assert dt.date(2024, 1, 6) not in got
+
+
+def _payment(source_id, currency="BRL", amount=1.0, day=20240105, file="payments/a.csv", hour=0, token="t"):
+    """A made-up staged payment."""
+    return (source_id, currency, "ADYEN", "CASH", day, token, "Y", "N", amount, file, dt.datetime(2024, 2, 1, hour))
+
+
+def test_first_arrivals_stay_across_restarts(spark, scratch):
+    nan = float("nan")
+    batches = [[_payment(1, amount=5.0, hour=1), _payment(1, amount=9.0), _payment(1, amount=nan, file="payments/b.csv"),
+                _payment(2, amount=3.0), _payment(2, amount=None), _payment(None)],
+               [_payment(1, amount=0.5), _payment(3, amount=nan), _payment(3, token="s")]]
+    folder, ck, out = (os.path.join(scratch, n) for n in ("in", "ck", "out"))
+    for rows in batches:
+        spark.createDataFrame(rows, staged_schema(PAYMENTS)).coalesce(1).write.mode("append").parquet(folder)
+        query = dedupe.start_dedupe(spark, folder, ck, out)
+        query.awaitTermination()
+        # Spark's own operator keeps the ids, so no Python runs for each of them.
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+    got = sorted((r.payment_id, r.amount, r.token_customer) for r in spark.read.parquet(out).collect())
+    assert got == [(1, 9.0, "t"), (2, None, "t"), (3, 1.0, "s")]
+
+
+def test_first_rows_are_cut_while_they_gather(monkeypatch):
+    monkeypatch.setattr(dedupe, "_GATHERED_ROWS", 3)
+    columns = [*PAYMENTS.names, "source_file", "file_modified"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(columns, _payment(i % 4, amount=float(a + i))))
+                                           for i in range(6)]) for a in (5, 3, 7)]
+    got = [r for b in dedupe._first_arrivals(iter(batches)) for r in b.to_pylist()]
+    assert [(r["payment_id"], r["amount"]) for r in got] == [(0, 3.0), (1, 4.0), (2, 5.0), (3, 6.0)]
