@@ -6,7 +6,7 @@ import os
 import pyarrow as pa
 
 from starforge.sources.feeds import CHARGEBACKS, PAYMENTS
-from starforge.streaming import dedupe, ingest, watermark
+from starforge.streaming import activity, dedupe, ingest, watermark
 from starforge.streaming.staged import staged_schema
 
 
@@ -85,3 +85,30 @@ def test_first_rows_are_cut_while_they_gather(monkeypatch):
                                            for i in range(6)]) for a in (5, 3, 7)]
     got = [r for b in dedupe._first_arrivals(iter(batches)) for r in b.to_pylist()]
     assert [(r["payment_id"], r["amount"]) for r in got] == [(0, 3.0), (1, 4.0), (2, 5.0), (3, 6.0)]
+
+
+def test_monthly_activity_follows_displaced_payments(spark, scratch):
+    # Made-up payments: id 1 is displaced in both later batches, id 2 by a row with an
+    # unmapped currency, id 3 never.
+    batches = [[_payment(1, "UYP", 8.0), _payment(2, "BRL", 2.0), _payment(3, "BRL", 4.0), _payment(3, "BRL", 6.0)],
+               [_payment(1, "BRL", 16.0), _payment(2, "AAA", 1.0), _payment(3, "BRL", 6.0), _payment(4, "ARS", None)],
+               [_payment(1, "ARS", 32.0, 20240301), _payment(1, "UYP", 0.5), _payment(5, "ARS", 64.0, 20240301)]]
+    pay, cb, ck, out = (os.path.join(scratch, n) for n in ("pay", "cb", "ck", "out"))
+    facts = spark.createDataFrame([(9, 1, 7, 128.0)],
+                                  "payment_id long, currency_code long, payment_date long, amount double")
+    days = spark.createDataFrame([(7, dt.date(2023, 12, 1))], "id_tiempo long, fecha date")
+    spark.createDataFrame([(1, 20240101, 20240105, 0, "BRL", "t", 1.5, "N", "chargebacks/a.csv", dt.datetime(2024, 2, 1))],
+                          staged_schema(CHARGEBACKS)).write.parquet(cb)
+    for rows in batches:
+        spark.createDataFrame(rows, staged_schema(PAYMENTS)).write.mode("append").parquet(pay)
+        query = activity.start_monthly_activity(spark, pay, cb, facts, ck, out, max_files_per_trigger=100)
+        query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    changes = spark.read.parquet(out)
+    # A failure after a batch's write has it written again.
+    changes.where("batch_id = 1").write.mode("append").parquet(os.path.join(scratch, "again"))
+    spark.read.parquet(os.path.join(scratch, "again")).write.mode("append").parquet(out)
+    got = sorted((r.anio, r.mes, r.currency_code, r.payments, r.payment_amount, r.chargebacks, r.chargeback_amount)
+                 for r in activity.current_monthly_activity(spark, out, facts, days).collect())
+    assert got == sorted([(2023, 12, "BRL", 1, 128.0, 0, 0.0), (2024, 1, "BRL", 1, 4.0, 1, 1.5),
+                          (2024, 1, "ARS", 1, 0.0, 0, 0.0), (2024, 3, "ARS", 2, 96.0, 0, 0.0)])
