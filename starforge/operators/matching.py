@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starforge.operators.prefilter import mark_keys
+
 GROUP = ["token_customer", "payment_date"]
 
 
@@ -42,7 +44,9 @@ def _candidates_inputs(payments: DataFrame, chargebacks: DataFrame):
          .select("payment_id", *GROUP, "currency_code", "amount"))
     c = (chargebacks.where(F.col("token_customer").isNotNull())
          .select("chargebacks_id", *GROUP, "currency_code", "amount"))
-    return p, c
+    # Payments of a customer and day without chargebacks are candidates for none.
+    group = F.xxhash64(*GROUP)
+    return mark_keys(p, group, c.select(group), "_wanted").where("_wanted").drop("_wanted"), c
 
 
 def _min_id(p: DataFrame, keys: list[str], name: str) -> DataFrame:
