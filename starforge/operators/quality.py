@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.dates import compact_date
 from starforge.functions.text import trimmed_length
+from starforge.operators.prefilter import mark_keys, repeated_keys
 from starforge.sources.feeds import FeedSpec
 
 
@@ -56,7 +57,8 @@ def duplicate_keys(staged: DataFrame, feed: FeedSpec) -> DataFrame:
     a = F.col(feed.amount_column)
     rows = staged.where(F.col(key).isNotNull()).withColumn(feed.amount_column, F.when(~F.isnan(a), a))
     version = [c for c in feed.names if c != key]
-    return (rows.groupBy(key)
+    shared = mark_keys(rows, F.col(key), repeated_keys(rows.select(key)), "_shared").where("_shared")
+    return (shared.groupBy(key)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct(F.struct(*version)).alias("versions"),
                  F.count_distinct("source_file").alias("files"))
