@@ -53,6 +53,8 @@ _LAST = 2**63 - 1
 _BLOCK_PIECES = 20_000
 # Pieces for one automaton: its first step searches all first words, so small ones are faster.
 _AUTOMATON_PIECES = 1_000
+# Bytes of text in work at a time; the arrays per word take many times as much.
+_GROUP_BYTES = 1 << 18
 
 
 def _anchors(words: Words, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +111,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in text_groups(batch.column("text")):
+            for group in text_groups(batch.column("text"), _GROUP_BYTES):
                 rows, anchors, _, _ = _runs(find_words(group), window, gram)
                 bounds = np.searchsorted(rows, np.arange(len(group.offsets)))
                 yield pa.RecordBatch.from_arrays(
@@ -126,7 +128,7 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Runs with a recurring anchor: group, words, and columns per run."""
-        for group in text_groups(batch.column("text")):
+        for group in text_groups(batch.column("text"), _GROUP_BYTES):
             words = find_words(group)
             rows, anchors, first, sizes = _runs(words, window, gram)
             hit = perhaps_in(bitmap.value, anchors)
@@ -146,12 +148,12 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
                     text, begins = _joined_words(group, words)
                     own = ids[rows + group.first]
                     once, low, high = _merge(piece, own, own)
-                    cut = [text[a:b - 1] for a, b in zip(begins[first[once]], begins[last[once]])]
+                    cut = pa.array([text[a:b - 1] for a, b in zip(begins[first[once]], begins[last[once]])], pa.binary())
                     found.append((anchors[once], piece[once], low, high, cut))
                 if found:
                     anchors, piece, low, high = (np.concatenate([f[i] for f in found]) for i in range(4))
                     once, low, high = _merge(piece, low, high)
-                    text = pa.array([t for f in found for t in f[4]], pa.binary()).cast(pa.string())
+                    text = pa.concat_arrays([f[4] for f in found]).cast(pa.string())
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(signed(anchors[once])), pa.array(signed(piece[once])), pa.array(low), pa.array(high),
                          text.take(pa.array(once))], names=["anchor", "piece", "id", "last", "words"])
