@@ -136,3 +136,13 @@ def test_a_backlog_is_loaded_day_by_day(spark, scratch):
     assert "batch_id=1" not in str([r.f for r in own.select(F.input_file_name().alias("f")).distinct().collect()])
     assert "PartitionFilters: [isnotnull(batch_id" in own._jdf.queryExecution().executedPlan().toString()
     assert runs.read_staged(spark, scratch, CHARGEBACKS).count() == 0
+
+
+def test_landed_lines_are_not_shuffled_to_find_those_of_a_file(spark, scratch):
+    time = dt.datetime(2024, 1, 1)
+    land(spark, ("payments/a.csv", 1, time, [1, 2]), ("payments/b.csv", 1, time, [3])).write.parquet(scratch + "/landed")
+    landed = spark.read.parquet(scratch + "/landed")
+    files = landed.where("file_path = 'payments/a.csv'").select(*landing.VERSION).distinct().checkpoint()
+    chosen = landing.lines_of(landed, files)
+    assert chosen.count() == 2
+    assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
