@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starforge.operators import validate
 from starforge.plans import load, runs, warehouse_sql
 from starforge.plans.ingest import RESUME_UNFINISHED_LOAD_SQL
 from starforge.sources import landing
@@ -138,6 +139,12 @@ def test_a_backlog_is_loaded_day_by_day(spark, scratch):
     assert runs.read_staged(spark, scratch, CHARGEBACKS).count() == 0
 
 
+def test_validation_takes_only_the_loaded_ids_that_are_staged_again(spark):
+    loaded = spark.range(1000).toDF("payment_id")
+    staged = spark.createDataFrame([(5,), (5,), (2000,), (None,)], "payment_id long")
+    assert [r.payment_id for r in validate.loaded_among(staged, PAYMENTS, loaded).collect()] == [5]
+
+
 def test_landed_lines_are_not_shuffled_to_find_those_of_a_file(spark, scratch):
     time = dt.datetime(2024, 1, 1)
     land(spark, ("payments/a.csv", 1, time, [1, 2]), ("payments/b.csv", 1, time, [3])).write.parquet(scratch + "/landed")
