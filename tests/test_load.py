@@ -11,6 +11,7 @@ from starforge.plans import load, runs, warehouse_sql
 from starforge.plans.ingest import RESUME_UNFINISHED_LOAD_SQL
 from starforge.sources import landing
 from starforge.sources.feeds import CHARGEBACKS, PAYMENTS
+from starforge.sources.lines import parse_lines
 from starforge.sources.tables import read_path, read_table
 from tests.compare import assert_same_rows, duck
 
@@ -153,3 +154,12 @@ def test_landed_lines_are_not_shuffled_to_find_those_of_a_file(spark, scratch):
     chosen = landing.lines_of(landed, files)
     assert chosen.count() == 2
     assert "SortMergeJoin" not in chosen._jdf.queryExecution().executedPlan().toString()
+
+
+def test_parsed_lines_are_split_once_for_all_steps_that_read_them(spark):
+    landed = land(spark, ("payments/a.csv", 1, dt.datetime(2024, 1, 1), [1, 2])).withColumn(
+        "line", F.expr("if(line_no = 2, 'made up', line)"))
+    stored = runs.store_parsed(parse_lines(landed, PAYMENTS))
+    assert sorted((r.outcome, r.payment_id, r.text) for r in stored.collect()) == \
+        [("malformed", None, "made up"), ("staged", 1, None)]
+    assert "regexp" not in stored.where("outcome = 'staged'")._jdf.queryExecution().toString().lower()
