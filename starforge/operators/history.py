@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from starforge.operators.prefilter import mark_keys, repeated_keys
 
@@ -22,8 +23,8 @@ def validity_periods(rows: DataFrame, key: str, version: Sequence[str], at: str,
     their time on and are not shuffled.
     """
     names = [c for c in version if c != key]
-    hashed = F.xxhash64(key)
-    marked = mark_keys(rows, hashed, repeated_keys(rows.select(hashed)), "_shared")
+    number = F.col(key) if rows.schema[key].dataType == LongType() else F.xxhash64(key)
+    marked = mark_keys(rows, number, repeated_keys(rows.select(number)), "_shared")
     alone = marked.where("NOT _shared").select(*version, F.col(at).alias("valid_from"),
                                                F.lit(None).cast(rows.schema[at].dataType).alias("valid_to"))
     held = (marked.where("_shared").groupBy(key, at).agg(F.max(F.struct(*order, *names)).alias("_last"))

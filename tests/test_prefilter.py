@@ -21,6 +21,18 @@ def test_repeated_keys_count_over_all_tables(spark):
     assert sorted(r.key for r in prefilter.repeated_keys(a, b).collect()) == [1, 3]
 
 
+def test_neighbouring_keys_are_counted_in_one_row(spark):
+    # Made-up ids: all numbers from -1000 to 9000, some of them again, one very often.
+    again = [(k,) for k in [-1000, -9, -1, 7, 8, 8, 2**63 - 1, 2**63 - 1, -2**63, -2**63] + [4001] * 300]
+    keys = spark.range(-1000, 9000).union(spark.createDataFrame(again, "id long"))
+    repeated = prefilter.repeated_keys(keys)
+    got = sorted(r.key for r in repeated.collect())
+    assert got == sorted({k for k, in again} | set(range(4000, 4008)))
+    plan = repeated._jdf.queryExecution().optimizedPlan()
+    grouped = next(line for line in plan.toString().splitlines() if "Aggregate" in line)
+    assert "shiftright" in grouped or "_groupingexpression" in grouped
+
+
 def test_lone_repeated_and_loaded_ids(spark, scratch):
     # Made-up payments, one of which comes twice and one of which is loaded.
     staged = spark.range(20_000).select(
