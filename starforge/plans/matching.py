@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 from starforge.operators import matching
 from starforge.plans import star
 from starforge.plans.warehouse_sql import WAREHOUSE_ROWS_SQL
-from starforge.session import materialize
+from starforge.session import store
 
 MATCH_COLUMNS = ["token_customer", "payment_date", "currency_code", "amount"]
 
 
 def matching_inputs(w: star.Warehouse, payment_columns=(), chargeback_columns=()):
-    """Accepted payments and chargebacks, validated once and materialized,
-    since matching reads each several times."""
-    pay = materialize(star.accepted_payments(w).select("payment_id", *MATCH_COLUMNS, *payment_columns))
-    cb = materialize(star.accepted_chargebacks(w).select("chargebacks_id", *MATCH_COLUMNS,
-                                                         *chargeback_columns))
+    """Accepted payments and chargebacks, validated once and stored, since
+    matching reads each several times."""
+    pay = store(star.accepted_payments(w).select("payment_id", *MATCH_COLUMNS, *payment_columns))
+    cb = store(star.accepted_chargebacks(w).select("chargebacks_id", *MATCH_COLUMNS, *chargeback_columns))
     return pay, cb
 
 
