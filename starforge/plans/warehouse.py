@@ -12,7 +12,7 @@ from starforge.operators import validate
 from starforge.operators.keys import number_rows_by_quantiles
 from starforge.plans import load, star
 from starforge.plans.quality import reject_summary_from
-from starforge.session import materialize, scratch_path
+from starforge.session import materialize, scratch_path, store
 from starforge.sources.tables import ROW_FILE, ROW_INDEX, append, append_new, ensure_table
 
 
@@ -125,11 +125,11 @@ def fact_serial_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dense serial keys 1..n for the payments fact in source-id order.
 
     Numbered in quantile buckets of the id (see ``operators.keys``), so no
-    single task sorts the whole fact. The ids are materialized first: the
+    single task sorts the whole fact. The ids are stored first: the
     count, the quantiles and the numbering all read them.
     """
     w = star.read_warehouse(spark, tables_dir)
-    ids = materialize(star.dated_payments(w).select(F.col("payment_id").alias("source_id")))
+    ids = store(star.dated_payments(w).select(F.col("payment_id").alias("source_id")))
     return number_rows_by_quantiles(ids, "source_id", "payment_key").select("source_id", "payment_key")
 
 
