@@ -73,12 +73,33 @@ def line_blocks(file, start: int, end: int) -> Iterator[list[bytes]]:
         yield [b"".join(begun)]
 
 
+@dataclass
+class FileRanges(InputPartition):
+    """Ranges that one task reads, one after the other."""
+    ranges: list[FileRange]
+
+
+def dealt(ranges: Sequence[FileRange], tasks: int) -> list[FileRanges]:
+    """The ranges in order, in parts of about equal size for so many tasks, though
+    none gets more than one range beyond ``RANGE_BYTES``. Small files share a task."""
+    limit = min(RANGE_BYTES, sum(r.end - r.start for r in ranges) // tasks + 1)
+    parts, held = [], 0
+    for own in ranges:
+        if not parts or held >= limit:
+            parts.append(FileRanges([]))
+            held = 0
+        parts[-1].ranges.append(own)
+        held += own.end - own.start
+    return parts
+
+
 class FolderLinesReader(DataSourceReader):
     def __init__(self, options: dict[str, str]) -> None:
         self.root = options["path"].rstrip("/")
         self.folders = options["folders"].split(",")
         self.suffix = options["suffix"]
         self.range_bytes = int(options["rangebytes"])
+        self.tasks = int(options["tasks"])
         self.counting = options["counting"] == "true"
 
     def partitions(self) -> Sequence[InputPartition]:
@@ -93,12 +114,16 @@ class FolderLinesReader(DataSourceReader):
                 for number, start in enumerate(starts[:-1] if self.counting else starts):
                     ranges.append(FileRange(folder, file.base_name, file.size, file.mtime_ns // 1000, number, start,
                                             min(start + self.range_bytes, file.size)))
-        return ranges
+        return dealt(ranges, self.tasks)
 
-    def read(self, partition: FileRange | None) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: FileRanges | None) -> Iterator[pa.RecordBatch]:
         if partition is None:  # no files
             return
         storage, root = fs.FileSystem.from_uri(self.root)
+        for own in partition.ranges:
+            yield from self.read_range(storage, root, own)
+
+    def read_range(self, storage: fs.FileSystem, root: str, partition: FileRange) -> Iterator[pa.RecordBatch]:
         path = f"{partition.folder}/{partition.name}"
         with storage.open_input_file(f"{root}/{path}") as file:
             start = line_start(file, partition.start, partition.size)
@@ -123,7 +148,7 @@ class FolderLinesReader(DataSourceReader):
 
 class FolderLines(DataSource):
     """Options: ``path``; ``folders`` below it, joined by commas; ``suffix`` of the
-    file names; ``rangeBytes``; and ``counting``, to count the lines of all ranges
+    file names; ``rangeBytes``; ``tasks`` to deal the ranges to, more if they are large; and ``counting``, to count the lines of all ranges
     but each file's last instead of reading them."""
 
     @classmethod
@@ -145,7 +170,8 @@ def read_folder_lines(spark: SparkSession, root: str, folders: Sequence[str], su
     below ``root``, file_size, modified_at, line_no (from 1) and line."""
     spark.dataSource.register(FolderLines)
     source = spark.read.format("folder_lines").options(
-        path=root, folders=",".join(folders), suffix=suffix, rangeBytes=range_bytes)
+        path=root, folders=",".join(folders), suffix=suffix, rangeBytes=range_bytes,
+        tasks=4 * spark.sparkContext.defaultParallelism)
     before = Window.partitionBy("file_path").orderBy("range_no")
     # One row per range, so the lines are not shuffled for it.
     counts = sized_for_join(materialize(source.option("counting", "true").load().select(

@@ -42,6 +42,18 @@ def test_a_large_file_is_read_by_several_tasks(spark, folder):
     assert read_folder_lines(spark, folder, ["absent"]).count() == 0
 
 
+def test_small_files_share_tasks(spark, scratch):
+    # Made-up files, many more than there are tasks.
+    os.makedirs(os.path.join(scratch, "payments"))
+    for i in range(200):
+        with open(os.path.join(scratch, "payments", f"{i}.csv"), "w") as file:
+            file.write(f"{i}\nend\n")
+    lines = read_folder_lines(spark, scratch, ["payments"])
+    assert lines.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert {(r.file_path, r.line_no, r.line) for r in lines.collect()} == {
+        (f"payments/{i}.csv", n, line) for i in range(200) for n, line in ((1, str(i)), (2, "end"))}
+
+
 def test_a_drop_folder_is_staged(spark, scratch):
     # Made-up feed files.
     os.makedirs(os.path.join(scratch, "drop", "payments"))
