@@ -45,7 +45,7 @@ from starforge.llm.sketch import key_bitmap, key_bitmaps, perhaps_in
 from starforge.llm.tables import WORD_PATTERN, list_array, row_key, small_batches
 from starforge.llm.words import (TextGroup, Words, find_words, mix, ngram_hashes, run_hashes, run_starts, signed,
                                  text_groups)
-from starforge.session import materialize
+from starforge.session import drop_unused_shuffles, materialize
 from starforge.sources.tables import read_table
 
 _LAST = 2**63 - 1
@@ -125,6 +125,8 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
                  .where("first < last"))
     every, large = key_bitmaps(recurring, "anchor", [F.lit(True), F.col("n") > 2 * _BLOCK_PIECES])
     bitmap, common = spark.sparkContext.broadcast(every), spark.sparkContext.broadcast(large)
+    del recurring
+    drop_unused_shuffles(spark)
 
     def pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
         """Runs with a recurring anchor: group, words, and columns per run."""
@@ -287,6 +289,8 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     windows = repeated_windows(keyed.select("id", "key", "text"), window, gram)
     covered = materialize(windows.groupBy("key").agg(F.flatten(F.collect_list("at")).alias("at")))
+    del windows
+    drop_unused_shuffles(docs.sparkSession)
     touched = docs.sparkSession.sparkContext.broadcast(key_bitmap(covered, "key"))
 
     def select(wanted: bool):
@@ -317,13 +321,20 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                  pa.array(kept, pa.string())], names=["doc", "n_words", "n_removed", "kept_text"])
 
+    def keep_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Both steps at once for rows that lose nothing: each Python step of a task
+        would hold a worker process of its own."""
+        return remove(pa.RecordBatch.from_arrays(
+            [batch.column("doc"), batch.column("text"), pa.nulls(len(batch), pa.list_(pa.int32()))],
+            names=["doc", "text", "at"]) for batch in select(False)(batches))
+
     # Only texts that lose words are moved to where their windows are.
-    schema = f"doc {id_type}, key long, text string"
     slim = keyed.select("doc", "key", "text")
-    losing = slim.mapInArrow(select(True), schema).join(covered, "key", "left").select("doc", "text", "at")
-    whole = slim.mapInArrow(select(False), schema).select("doc", "text", F.lit(None).cast("array<int>").alias("at"))
+    losing = (slim.mapInArrow(select(True), f"doc {id_type}, key long, text string")
+              .join(covered, "key", "left").select("doc", "text", "at"))
     result = f"doc {id_type}, n_words long, n_removed long, kept_text string"
-    return losing.mapInArrow(remove, result).unionByName(whole.mapInArrow(remove, result)).withColumnRenamed("doc", id_col)
+    return (losing.mapInArrow(remove, result).unionByName(slim.mapInArrow(keep_whole, result))
+            .withColumnRenamed("doc", id_col))
 
 
 def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

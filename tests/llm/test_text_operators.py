@@ -85,6 +85,11 @@ def test_repeated_passages_go_where_a_smaller_id_has_them(docs, rows, block, mon
     assert got == expected
 
 
+def test_texts_that_lose_nothing_take_one_python_step(docs):
+    plan = passages.remove_repeated(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 3  # find and cut those that lose words; keep the others
+
+
 def test_pieces_come_again_when_a_later_block_finds_more(monkeypatch):
     import pyarrow as pa
 
