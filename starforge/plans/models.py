@@ -18,7 +18,8 @@ from starforge.functions.codes import CURRENCY_CODEBOOK, GATEWAY_CODEBOOK, METHO
 from starforge.functions.dates import compact_date, compact_date_with_sentinel
 from starforge.operators import matching
 from starforge.plans import star
-from starforge.session import materialize, scratch_path
+from starforge.plans.matching import matching_inputs
+from starforge.session import materialize, scratch_path, store
 
 # Chargebacks notified before this day train the model; later ones are scored.
 SCORING_FROM = 20230701
@@ -36,8 +37,7 @@ def fraud_features(w: star.Warehouse) -> DataFrame:
     Customer features count rows per token over all accepted chargebacks and
     payments, never labels, so no label of a scored row leaks into features.
     """
-    pay = star.accepted_payments(w)
-    cb = star.accepted_chargebacks(w)
+    pay, cb = matching_inputs(w, ["gateway_code", "payment_method"], ["notification_date", "debit_date", "is_fraud"])
     matched = matching.chargeback_match(pay, cb)
     paid, notified = compact_date("payment_date"), compact_date("notification_date")
     debited = compact_date_with_sentinel("debit_date")
@@ -107,7 +107,7 @@ def score_chargebacks(model: PipelineModel, features: DataFrame) -> DataFrame:
 def fraud_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on earlier chargebacks, save the model, score later ones."""
     w = star.read_warehouse(spark, tables_dir)
-    features = fraud_features(w).cache()
+    features = store(fraud_features(w))
     model = train_fraud_model(features, scratch_path(spark, "fraud-model"))
     return score_chargebacks(model, features)
 
