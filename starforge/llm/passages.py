@@ -91,6 +91,26 @@ def _merge(piece: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.nda
     return order[new], np.minimum.reduceat(low[order], new), np.maximum.reduceat(high[order], new)
 
 
+def _merged_pieces(anchors: np.ndarray, piece: np.ndarray, low: np.ndarray, high: np.ndarray,
+                   texts: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The distinct pieces of all ``texts``, which hold their words in order, as one
+    batch for each text array. These are emptied on the way, so no text is held twice."""
+    once, low, high = _merge(piece, low, high)
+    order = np.argsort(once)
+    once, low, high = once[order], low[order], high[order]
+    start = 0
+    texts.reverse()
+    while texts:
+        text = texts.pop()
+        own = slice(*np.searchsorted(once, [start, start + len(text)]))
+        at = once[own]
+        if len(at):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(signed(anchors[at])), pa.array(signed(piece[at])), pa.array(low[own]), pa.array(high[own]),
+                 text.take(pa.array(at - start))], names=["anchor", "piece", "id", "last", "words"])
+        start += len(text)
+
+
 def _joined_words(group: TextGroup, words: Words) -> tuple[bytes, np.ndarray]:
     """All words with one space after each, and where each begins."""
     sizes = words.ends - words.starts
@@ -103,9 +123,18 @@ def _joined_words(group: TextGroup, words: Words) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), begins
 
 
+def window_starts(at: np.ndarray) -> np.ndarray:
+    """The word numbers packed in ``at``, see :func:`repeated_windows`."""
+    at = np.unique(at)
+    which, offset = np.nonzero(at[:, None] >> np.arange(32) & 1)
+    return np.unique((at >> 32)[which] + offset)
+
+
 def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFrame:
     """Places of repeated windows: (key, at), the row and the numbers of the words
     at which windows start that also start in a document with a smaller id.
+    Neighbouring windows mostly repeat together, so 32 places are packed in one
+    ``at``: the number of the first word, and a bit for each word from there.
     ``docs`` has the columns id, key and text."""
     spark = docs.sparkSession
 
@@ -143,22 +172,18 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
         def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 ids = batch.column("id").to_numpy()
-                found = []
+                found, texts = [], []
                 for group, words, rows, anchors, first, last, piece in pieces(batch):
                     wanted = perhaps_in(common.value, anchors) == from_common
                     rows, anchors, first, last, piece = (x[wanted] for x in (rows, anchors, first, last, piece))
                     text, begins = _joined_words(group, words)
                     own = ids[rows + group.first]
                     once, low, high = _merge(piece, own, own)
-                    cut = pa.array([text[a:b - 1] for a, b in zip(begins[first[once]], begins[last[once]])], pa.binary())
-                    found.append((anchors[once], piece[once], low, high, cut))
+                    cut = [text[a:b - 1] for a, b in zip(begins[first[once]], begins[last[once]])]
+                    found.append((anchors[once], piece[once], low, high))
+                    texts.append(pa.array(cut, pa.binary()).cast(pa.string()))
                 if found:
-                    anchors, piece, low, high = (np.concatenate([f[i] for f in found]) for i in range(4))
-                    once, low, high = _merge(piece, low, high)
-                    text = pa.concat_arrays([f[4] for f in found]).cast(pa.string())
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(signed(anchors[once])), pa.array(signed(piece[once])), pa.array(low), pa.array(high),
-                         text.take(pa.array(once))], names=["anchor", "piece", "id", "last", "words"])
+                    yield from _merged_pieces(*(np.concatenate(c) for c in zip(*found)), texts)
         return docs.mapInArrow(cut_batches, "anchor long, piece long, id long, last long, words string")
 
     def list_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -176,9 +201,11 @@ def repeated_windows(docs: DataFrame, window: int = 13, gram: int = 6) -> DataFr
         sources = sources.unionByName(_window_sources(cut_pieces(True), window))
     places = docs.mapInArrow(list_places, "anchor long, piece long, id long, key long, start int")
     return (places.join(sources, ["anchor", "piece"])
-            .select("key", F.expr("filter(transform(sources, (s, i) -> if(s < id, start + i, -1)), p -> p >= 0)")
+            .select("key", F.explode(F.expr("""
+                transform(sequence(0, size(sources) - 1, 32), i -> shiftleft(cast(start + i as bigint), 32)
+                    | aggregate(reverse(slice(sources, i + 1, 32)), 0L, (bits, s) -> 2 * bits + if(s < id, 1L, 0L)))"""))
                     .alias("at"))
-            .where(F.size("at") > 0))
+            .where("(at & 4294967295L) != 0"))
 
 
 def _window_sources(pieces: DataFrame, window: int) -> DataFrame:
@@ -280,6 +307,13 @@ def _locate(window: int):
     return locate
 
 
+def _rows_in(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """Rows whose key is perhaps in the bitmap, or those whose key certainly is not, a
+    few texts at a time: the JVM holds each batch whole, outside its heap."""
+    for batch in small_batches(batches, "text"):
+        yield batch.filter(pa.array(perhaps_in(bitmap, batch.column("key").to_numpy()) == wanted))
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 13,
                     gram: int = 6) -> DataFrame:
     """Each document without the words of repeated windows: its id, ``n_words``,
@@ -288,17 +322,14 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     keyed = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST)).alias("id"),
                         row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     windows = repeated_windows(keyed.select("id", "key", "text"), window, gram)
-    covered = materialize(windows.groupBy("key").agg(F.flatten(F.collect_list("at")).alias("at")))
+    covered = materialize(windows.groupBy("key").agg(F.collect_list("at").alias("at")))
     del windows
     drop_unused_shuffles(docs.sparkSession)
     touched = docs.sparkSession.sparkContext.broadcast(key_bitmap(covered, "key"))
 
     def select(wanted: bool):
         """Rows that perhaps lose words, or those that certainly keep all."""
-        def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch.filter(pa.array(perhaps_in(touched.value, batch.column("key").to_numpy()) == wanted))
-        return rows
+        return lambda batches: _rows_in(batches, touched.value, wanted)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import re
@@ -311,7 +342,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 counts.append(len(words))
                 if at.is_valid:
                     edges = np.zeros(len(words) + 1, dtype=np.int32)
-                    starts = np.unique(at.values.to_numpy())
+                    starts = window_starts(at.values.to_numpy())
                     np.add.at(edges, starts, 1)
                     np.add.at(edges, starts + window, -1)
                     words = [w for w, stays in zip(words, (np.cumsum(edges) == 0).tolist()) if stays]

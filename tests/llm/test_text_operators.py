@@ -6,6 +6,8 @@ import os
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from starforge.llm import fingerprints, jaccard, lines, passages, quality, tokens
@@ -90,6 +92,34 @@ def test_texts_that_lose_nothing_take_one_python_step(docs):
     assert plan.count("MapInArrow") == 3  # find and cut those that lose words; keep the others
 
 
+def test_neighbouring_repeated_windows_are_stored_together(spark):
+    passage = " ".join(f"w{i}" for i in range(112))
+    texts = [(1, 1, passage), (2, 2, f"one two {passage} three"), (3, 3, " ".join(["same"] * 90)),
+             (4, 4, " ".join(["same"] * 80))]
+    found = passages.repeated_windows(spark.createDataFrame(texts, "id long, key long, text string")).collect()
+    places = {k: passages.window_starts(np.array([r.at for r in found if r.key == k])).tolist() for k in (2, 4)}
+    assert {r.key for r in found} == {2, 4}
+    assert places == {2: list(range(2, 102)), 4: list(range(68))}
+    assert len(found) < 60  # 168 windows
+
+
+def test_texts_are_passed_on_a_few_at_a_time():
+    rows = pa.RecordBatch.from_pydict({"key": list(range(64)), "text": ["x" * (1 << 17)] * 64})
+    bitmap = np.array([0b1011], dtype=np.uint64)
+    kept = list(passages._rows_in(iter([rows]), bitmap, False))
+    assert sorted(k for b in kept for k in b.column("key").to_pylist()) == [2, *range(4, 64)]
+    assert max(b.column("text").nbytes for b in kept) < 1 << 21
+
+
+def test_pieces_of_several_texts_are_merged_and_given_in_order():
+    texts = [pa.array(["a", "b"]), pa.array(["b", "c"]), pa.array(["a"])]
+    piece = np.array([9, 5, 5, 7, 9], dtype=np.uint64)
+    ids = np.array([4, 3, 2, 6, 8])
+    merged = [b.to_pylist() for b in passages._merged_pieces(piece, piece, ids, ids, texts)]
+    row = lambda p, low, high, words: {"anchor": p, "piece": p, "id": low, "last": high, "words": words}
+    assert merged == [[row(9, 4, 8, "a"), row(5, 2, 3, "b")], [row(7, 6, 6, "c")]]
+
+
 def test_pieces_come_again_when_a_later_block_finds_more(monkeypatch):
     import pyarrow as pa
 
