@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starforge.plans import ingest, runs
 from starforge.sources import landing, lines
@@ -124,6 +125,23 @@ def test_a_run_writes_its_tables_and_a_rerun_adds_nothing(spark, scratch):
     assert sorted((r.file_path, r.batch_id) for r in committed) == [("payments/half.csv", 5), ("payments/new.csv", 6)]
 
 
+def test_staging_sorts_no_rows_and_compares_only_lines_of_begun_files(spark, scratch, monkeypatch):
+    # Made-up lines: one file is staged in part, the other not at all.
+    t0 = dt.datetime(2024, 1, 1)
+    row = lambda name, no: (name, 10, t0, no, f"{no};BRL;ADYEN;CASH;20220101;t;Y;N;1")
+    landed = spark.createDataFrame([row("payments/a.csv", 1), row("payments/a.csv", 2), row("payments/b.csv", 3)],
+                                   runs.LANDED_SCHEMA)
+    parsed = lines.parse_lines(landed, PAYMENTS)
+    runs.stage_feed(parsed.where("line_no = 1"), PAYMENTS, scratch, 4, 4)
+    partitioned = []
+    by = DataFrameWriter.partitionBy
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda self, *c: partitioned.extend(c) or by(self, *c))
+    assert runs.stage_feed(parsed, PAYMENTS, scratch, 5, 4)["stg_payments"] == 2
+    assert partitioned == []  # Spark sorts the rows of a write that it partitions by a column
+    staged = runs.read_staged(spark, scratch, PAYMENTS).collect()
+    assert sorted((r.payment_id, r.batch_id) for r in staged) == [(1, 4), (2, 5), (3, 5)]
+
+
 def test_audit_is_written_with_the_run(spark, sf0001, scratch):
     landed, ledger = (spark.read.parquet(os.path.join(sf0001, f"{t}.parquet")) for t in ("landed_lines", "ingest_ledger"))
     files = landing.select_files(landed, ledger)
