@@ -163,3 +163,21 @@ def test_parsed_lines_are_split_once_for_all_steps_that_read_them(spark):
     assert sorted((r.outcome, r.payment_id, r.text) for r in stored.collect()) == \
         [("malformed", None, "made up"), ("staged", 1, None)]
     assert "regexp" not in stored.where("outcome = 'staged'")._jdf.queryExecution().toString().lower()
+
+
+def test_accepted_rows_are_stored_without_what_only_rejects_need(spark, scratch, monkeypatch):
+    # Made-up staged payments: the second lacks a required value.
+    row = ("BRL", "ADYEN", "CASH", 20220101, "t", "Y")
+    staged = spark.createDataFrame(
+        [(1, *row, "N", 1.0, "f", dt.datetime(2024, 1, 1), "part", 7), (2, *row, None, 1.0, "f", dt.datetime(2024, 1, 1), "part", 8)],
+        ", ".join(f"{n} {t}" for n, t in PAYMENTS.columns)
+        + ", source_file string, file_modified timestamp, _row_file string, _row_index long")
+    none = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in CHARGEBACKS.columns)
+                                 + ", source_file string, file_modified timestamp, _row_file string, _row_index long")
+    stored = []
+    store = load.store
+    monkeypatch.setattr(load, "store", lambda df: stored.append(store(df)) or stored[-1])
+    added = load.load_star(spark, staged, none, scratch)
+    assert (added["fact_payments"], added["rejects_payments"]) == (1, 1)
+    assert sorted((r.payment_id, r.status, r._row_file, r._row_index) for r in stored[0].collect()) == [
+        (1, "accepted", None, None), (2, "missing_flag", "part", 8)]
